@@ -1,0 +1,25 @@
+"""Size-checked broadcast for dimension lookups.
+
+A lookup side is broadcast only after a bounded count proves it small;
+beyond the bound the join stays a shuffle join, which adaptive execution
+may still convert at run time from measured sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table broadcast without question: a dimension keyed by
+# country, year or day stays far below this.
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast hint for ``df`` if it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stops early on a
+    large input.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -1,0 +1,21 @@
+"""Reference SQL kept beside the jobs as an executable statement of their results.
+
+Each ``<job>.sql`` file in :mod:`panelkit.plans` states, in DuckDB's SQL
+over the feeds registered as views under their own names, what the job of
+the same name returns. The test suite runs both and compares the rows.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def available() -> list[str]:
+    """Names of the jobs that have reference SQL."""
+    folder = resources.files("panelkit.plans")
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+
+
+def load(name: str) -> str:
+    """Reference SQL of job ``name``."""
+    return resources.files("panelkit.plans").joinpath(f"{name}.sql").read_text()
