@@ -1,5 +1,6 @@
 -- Cases fact: weekly sums and growth per alpha-2 series, alpha-3 lookup,
 -- population of the day's year (2022 after 2022) and per-million rates.
+-- Rows of one code and day are ordered by their values, nulls first.
 WITH pop AS (
     SELECT economy AS code, 2019 AS yr, YR2019 AS population FROM population_wide
     UNION ALL SELECT economy, 2020, YR2020 FROM population_wide
@@ -10,7 +11,11 @@ src AS (
     SELECT Date_reported, Country_code AS src_code, WHO_region,
            CASE WHEN New_cases >= 0 THEN New_cases END AS New_cases, Cumulative_cases,
            CASE WHEN New_deaths >= 0 THEN New_deaths END AS New_deaths, Cumulative_deaths,
-           row_number() OVER (PARTITION BY Country_code ORDER BY Date_reported) AS rn
+           row_number() OVER (PARTITION BY Country_code ORDER BY Date_reported,
+               CASE WHEN New_cases >= 0 THEN New_cases END NULLS FIRST,
+               CASE WHEN New_deaths >= 0 THEN New_deaths END NULLS FIRST,
+               Cumulative_cases NULLS FIRST, Cumulative_deaths NULLS FIRST,
+               WHO_region NULLS FIRST, Country NULLS FIRST) AS rn
     FROM who_daily
 ),
 wk AS (

@@ -1,5 +1,6 @@
 -- Vaccination fact: national keys on a dense daily grid from 2020-12-02,
 -- weekly sums and growth per key, alpha-3 lookup, population, per-hundred rates.
+-- Rows of one key and day are ordered by their values, nulls first.
 WITH pop AS (
     SELECT economy AS code, 2019 AS yr, YR2019 AS population FROM population_wide
     UNION ALL SELECT economy, 2020, YR2020 FROM population_wide
@@ -29,7 +30,11 @@ dense AS (
     FROM grid g LEFT JOIN kept k ON k.location_key = g.location_key AND k.date = g.date
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY location_key ORDER BY date) AS rn FROM dense
+    SELECT *, row_number() OVER (PARTITION BY location_key ORDER BY date,
+               new_persons_vaccinated NULLS FIRST, cumulative_persons_vaccinated NULLS FIRST,
+               new_persons_fully_vaccinated NULLS FIRST, cumulative_persons_fully_vaccinated NULLS FIRST,
+               new_vaccine_doses_administered NULLS FIRST, cumulative_vaccine_doses_administered NULLS FIRST) AS rn
+    FROM dense
 ),
 wk AS (
     SELECT *,

@@ -39,7 +39,8 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = No
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace a CSV folder with a header; days as ``yyyy-MM-dd``, nulls as empty fields."""
     (df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")
-       .option("nullValue", "").option("emptyValue", '""').csv(path))
+       .option("nullValue", "").option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def to_documents(df: DataFrame, doc: str = "doc") -> DataFrame:

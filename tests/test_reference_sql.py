@@ -1,0 +1,13 @@
+"""Every job with reference SQL returns the same rows as that SQL run in DuckDB."""
+
+import pytest
+
+from panelkit import jobs, reference_sql
+from tests.compare import assert_same_rows, data_dir, duck_rows
+
+
+@pytest.mark.parametrize("name", reference_sql.available())
+def test_job_matches_reference_sql(spark, name):
+    src = data_dir("sf0.01")
+    cols, rows = duck_rows(src, reference_sql.load(name))
+    assert_same_rows(getattr(jobs, name)(spark, src), cols, rows)
