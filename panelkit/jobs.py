@@ -4,9 +4,16 @@ from panelkit.plans.dimensions import gdp_growth_dim, location_dim, population_d
 from panelkit.plans.extracts import (cases_extract, entity_options, rows_to_documents, sort_panel,
                                      vaccination_extract)
 from panelkit.plans.facts import cases_fact, policy_fact, vaccination_fact
+from panelkit.plans.quality import (check_feed_keys_vaccinations, check_monotonic, check_monotonic_vaccinations,
+                                    check_primary_key_cases, check_primary_key_location, check_primary_key_policy,
+                                    check_primary_key_vaccinations, missing_population, unmatched_country_codes,
+                                    validate_case_reports)
 from panelkit.plans.refresh import full_refresh, land_raw_feeds
 
 __all__ = [
+    "check_feed_keys_vaccinations", "check_monotonic", "check_monotonic_vaccinations", "check_primary_key_cases",
+    "check_primary_key_location", "check_primary_key_policy", "check_primary_key_vaccinations",
+    "missing_population", "unmatched_country_codes", "validate_case_reports",
     "cases_extract", "cases_fact", "entity_options", "full_refresh", "gdp_growth_dim", "land_raw_feeds",
     "location_dim", "policy_fact", "population_dim", "rows_to_documents", "sort_panel", "vaccination_extract",
     "vaccination_fact",
