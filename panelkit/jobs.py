@@ -1,5 +1,8 @@
 """Every job of the package under its name, each a function ``(spark, source_dir) -> DataFrame``."""
 
+from panelkit.plans.cases_reports import (case_fatality_ratio, days_since_first_case, doubling_time,
+                                          peak_week_per_country, region_weekly_totals, reporting_anomalies,
+                                          rolling_mean, weekly_country_summary, weekly_top_countries)
 from panelkit.plans.dimensions import gdp_growth_dim, location_dim, population_dim
 from panelkit.plans.extracts import (cases_extract, entity_options, rows_to_documents, sort_panel,
                                      vaccination_extract)
@@ -11,6 +14,9 @@ from panelkit.plans.quality import (check_feed_keys_vaccinations, check_monotoni
 from panelkit.plans.refresh import full_refresh, land_raw_feeds
 
 __all__ = [
+    "case_fatality_ratio", "days_since_first_case", "doubling_time", "peak_week_per_country",
+    "region_weekly_totals", "reporting_anomalies", "rolling_mean", "weekly_country_summary",
+    "weekly_top_countries",
     "check_feed_keys_vaccinations", "check_monotonic", "check_monotonic_vaccinations", "check_primary_key_cases",
     "check_primary_key_location", "check_primary_key_policy", "check_primary_key_vaccinations",
     "missing_population", "unmatched_country_codes", "validate_case_reports",
