@@ -3,6 +3,8 @@
 from panelkit.plans.cases_reports import (case_fatality_ratio, days_since_first_case, doubling_time,
                                           peak_week_per_country, region_weekly_totals, reporting_anomalies,
                                           rolling_mean, weekly_country_summary, weekly_top_countries)
+from panelkit.plans.dashboard import (comparison_panel, map_frames_case_growth, map_frames_cumulative_doses,
+                                      map_frames_death_growth, map_frames_new_cases, trend_series)
 from panelkit.plans.dimensions import gdp_growth_dim, location_dim, population_dim
 from panelkit.plans.extracts import (cases_extract, entity_options, rows_to_documents, sort_panel,
                                      vaccination_extract)
@@ -14,6 +16,8 @@ from panelkit.plans.quality import (check_feed_keys_vaccinations, check_monotoni
 from panelkit.plans.refresh import full_refresh, land_raw_feeds
 
 __all__ = [
+    "comparison_panel", "map_frames_case_growth", "map_frames_cumulative_doses", "map_frames_death_growth",
+    "map_frames_new_cases", "trend_series",
     "case_fatality_ratio", "days_since_first_case", "doubling_time", "peak_week_per_country",
     "region_weekly_totals", "reporting_anomalies", "rolling_mean", "weekly_country_summary",
     "weekly_top_countries",
