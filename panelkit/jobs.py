@@ -13,9 +13,11 @@ from panelkit.plans.quality import (check_feed_keys_vaccinations, check_monotoni
                                     check_primary_key_cases, check_primary_key_location, check_primary_key_policy,
                                     check_primary_key_vaccinations, missing_population, unmatched_country_codes,
                                     validate_case_reports)
+from panelkit.plans.star import star_join, star_rollup_region_month, vaccination_rollup_subregion_month
 from panelkit.plans.refresh import full_refresh, land_raw_feeds
 
 __all__ = [
+    "star_join", "star_rollup_region_month", "vaccination_rollup_subregion_month",
     "comparison_panel", "map_frames_case_growth", "map_frames_cumulative_doses", "map_frames_death_growth",
     "map_frames_new_cases", "trend_series",
     "case_fatality_ratio", "days_since_first_case", "doubling_time", "peak_week_per_country",
