@@ -9,6 +9,10 @@ from panelkit.plans.dimensions import gdp_growth_dim, location_dim, population_d
 from panelkit.plans.extracts import (cases_extract, entity_options, rows_to_documents, sort_panel,
                                      vaccination_extract)
 from panelkit.plans.facts import cases_fact, policy_fact, vaccination_fact
+from panelkit.plans.policy import (lockdown_periods, policy_change_events, policy_days_at_level,
+                                   policy_indicator_long, policy_state_panel, policy_weekly_average,
+                                   stringency_by_region_daily, stringency_growth_correlation,
+                                   vaccination_case_correlation)
 from panelkit.plans.quality import (check_feed_keys_vaccinations, check_monotonic, check_monotonic_vaccinations,
                                     check_primary_key_cases, check_primary_key_location, check_primary_key_policy,
                                     check_primary_key_vaccinations, missing_population, unmatched_country_codes,
@@ -17,6 +21,9 @@ from panelkit.plans.star import star_join, star_rollup_region_month, vaccination
 from panelkit.plans.refresh import full_refresh, land_raw_feeds
 
 __all__ = [
+    "lockdown_periods", "policy_change_events", "policy_days_at_level", "policy_indicator_long",
+    "policy_state_panel", "policy_weekly_average", "stringency_by_region_daily", "stringency_growth_correlation",
+    "vaccination_case_correlation",
     "star_join", "star_rollup_region_month", "vaccination_rollup_subregion_month",
     "comparison_panel", "map_frames_case_growth", "map_frames_cumulative_doses", "map_frames_death_growth",
     "map_frames_new_cases", "trend_series",
