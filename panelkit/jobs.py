@@ -18,9 +18,19 @@ from panelkit.plans.quality import (check_feed_keys_vaccinations, check_monotoni
                                     check_primary_key_vaccinations, missing_population, unmatched_country_codes,
                                     validate_case_reports)
 from panelkit.plans.star import star_join, star_rollup_region_month, vaccination_rollup_subregion_month
+from panelkit.plans.vaccination import (cumulative_reconciliation, distinct_vaccination_reports,
+                                        interpolate_cumulative_doses_all_locations, latest_vaccination_status,
+                                        location_hierarchy, reporting_gaps, stale_locations,
+                                        subnational_coverage_check, subnational_vaccination_panel,
+                                        subnational_weekly_doses, top_locations_per_country,
+                                        vaccination_milestones)
 from panelkit.plans.refresh import full_refresh, land_raw_feeds
 
 __all__ = [
+    "cumulative_reconciliation", "distinct_vaccination_reports", "interpolate_cumulative_doses_all_locations",
+    "latest_vaccination_status", "location_hierarchy", "reporting_gaps", "stale_locations",
+    "subnational_coverage_check", "subnational_vaccination_panel", "subnational_weekly_doses",
+    "top_locations_per_country", "vaccination_milestones",
     "lockdown_periods", "policy_change_events", "policy_days_at_level", "policy_indicator_long",
     "policy_state_panel", "policy_weekly_average", "stringency_by_region_daily", "stringency_growth_correlation",
     "vaccination_case_correlation",
