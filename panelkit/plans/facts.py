@@ -50,13 +50,14 @@ POLICY_FACT_COLUMNS = ["CountryName", "CountryCode", "Jurisdiction", "Date", *PO
 
 
 def build_cases_fact(who_daily: DataFrame, country_codes: DataFrame, population: DataFrame,
-                     periods: int = WEEK) -> DataFrame:
+                     periods: int = WEEK, carry: tuple[str, ...] = ()) -> DataFrame:
     """Daily cases and deaths per country with weekly sums, growth, codes, population and rates.
 
     One row per feed row, repeats kept. A series is the rows of one non-null
     source (alpha-2) code ordered by day; windows run on that key before the
     lookup, so unmatched codes still get weekly values. ``population`` is the
-    long population staging table (see :func:`build_population_dim`).
+    long population staging table (see :func:`build_population_dim`);
+    ``carry`` names extra input columns to keep.
     """
     date_type = who_daily.schema["Date_reported"].dataType
     df = who_daily.withColumn("Date_reported", as_date("Date_reported", date_type))
@@ -71,7 +72,7 @@ def build_cases_fact(who_daily: DataFrame, country_codes: DataFrame, population:
     df = add_per_capita(df, {f"{c}_per_million": c for c in (
         "New_cases", "New_deaths", "Cumulative_cases", "Cumulative_deaths", "Weekly_cases", "Weekly_deaths")},
         denominator=1e6)
-    return df.select(*CASES_FACT_COLUMNS)
+    return df.select(*CASES_FACT_COLUMNS, *carry)
 
 
 def build_vaccination_fact(vaccination_daily: DataFrame, country_codes: DataFrame, population: DataFrame,
