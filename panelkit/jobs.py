@@ -1,5 +1,7 @@
 """Every job of the package under its name, each a function ``(spark, source_dir) -> DataFrame``."""
 
+from panelkit.plans.approximate import (approx_daily_dose_quantiles, approx_distinct_locations_per_country,
+                                        approx_heavy_locations)
 from panelkit.plans.cases_reports import (case_fatality_ratio, days_since_first_case, doubling_time,
                                           peak_week_per_country, region_weekly_totals, reporting_anomalies,
                                           rolling_mean, weekly_country_summary, weekly_top_countries)
@@ -9,6 +11,7 @@ from panelkit.plans.dimensions import gdp_growth_dim, location_dim, population_d
 from panelkit.plans.extracts import (cases_extract, entity_options, rows_to_documents, sort_panel,
                                      vaccination_extract)
 from panelkit.plans.facts import cases_fact, policy_fact, vaccination_fact
+from panelkit.plans.models import forecast_weekly_cases, trajectory_clusters
 from panelkit.plans.policy import (lockdown_periods, policy_change_events, policy_days_at_level,
                                    policy_indicator_long, policy_state_panel, policy_weekly_average,
                                    stringency_by_region_daily, stringency_growth_correlation,
@@ -25,6 +28,9 @@ from panelkit.plans.vaccination import (cumulative_reconciliation, distinct_vacc
                                         subnational_weekly_doses, top_locations_per_country,
                                         vaccination_milestones)
 from panelkit.plans.refresh import full_refresh, land_raw_feeds
+from panelkit.streaming.jobs import (stream_cases_fact, stream_distinct_vaccination_reports,
+                                     stream_latest_vaccination_status, stream_policy_change_events,
+                                     stream_weekly_case_totals)
 
 __all__ = [
     "cumulative_reconciliation", "distinct_vaccination_reports", "interpolate_cumulative_doses_all_locations",
@@ -46,4 +52,8 @@ __all__ = [
     "cases_extract", "cases_fact", "entity_options", "full_refresh", "gdp_growth_dim", "land_raw_feeds",
     "location_dim", "policy_fact", "population_dim", "rows_to_documents", "sort_panel", "vaccination_extract",
     "vaccination_fact",
+    "approx_daily_dose_quantiles", "approx_distinct_locations_per_country", "approx_heavy_locations",
+    "forecast_weekly_cases", "trajectory_clusters",
+    "stream_cases_fact", "stream_distinct_vaccination_reports", "stream_latest_vaccination_status",
+    "stream_policy_change_events", "stream_weekly_case_totals",
 ]

@@ -1,10 +1,10 @@
 """Streaming jobs: the feeds read as streams keep their tables current.
 
 Every job reads a feed folder as a file stream with the declared schema
-(``max_files_per_trigger`` files per micro-batch), keeps its progress in a
-checkpoint under the shared work folder and its output under the
-warehouse (or both under ``output_dir``), and returns a scan of the
-maintained table once all available input is processed. Running a job
+(``max_files_per_trigger`` files per micro-batch), keeps its checkpoint,
+raw log and output table together under its warehouse folder (or under
+``output_dir``), and returns a scan of the maintained table once all
+available input is processed. Running a job
 again resumes from its checkpoint. ``stream_path`` names the folder or
 pattern to stream; by default it is the feed in ``source_dir``, which also
 provides the dimensions.
@@ -21,7 +21,7 @@ from panelkit.plans.dimensions import build_population_dim
 from panelkit.plans.facts import build_cases_fact
 from panelkit.plans.policy import JURISDICTION, build_policy_change_events
 from panelkit.plans.vaccination import FEED_COLUMNS, build_latest_vaccination_status
-from panelkit.session import job_output_dir, job_work_dir
+from panelkit.session import job_output_dir
 from panelkit.sources.feeds import feed_path, feeds
 from panelkit.streaming.maintained import BUCKET, MaintainedTable, run_stream
 
@@ -35,10 +35,14 @@ def read_feed_stream(spark: SparkSession, path: str, name: str, max_files_per_tr
 
 
 def _locations(spark, source_dir, job, stream_path, output_dir=None):
-    work = output_dir or job_work_dir(spark, source_dir, job)
-    out = output_dir or job_output_dir(spark, source_dir, job)
+    """Stream source, checkpoint, raw log and output table of a job.
+
+    Checkpoint, log and table live side by side, so progress and output
+    can never belong to different runs.
+    """
+    root = output_dir or job_output_dir(spark, source_dir, job)
     src = stream_path or feed_stream_pattern(source_dir, job_feed(job))
-    return src, f"{work}/checkpoint", f"{work}/log", f"{out}/table"
+    return src, f"{root}/_checkpoint", f"{root}/_log", f"{root}/table"
 
 
 def feed_stream_pattern(source_dir: str, name: str) -> str:
