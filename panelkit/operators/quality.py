@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 from panelkit.operators.windows import previous_reported
 
 
-def to_long(df: DataFrame, ids: list[str], columns: list[str], name: str = "measure",
-            value: str = "value") -> DataFrame:
-    """Wide measure columns to (ids, measure, value) rows."""
-    return df.unpivot(ids, columns, name, value)
-
-
 def check_monotonic(df: DataFrame, entity: str, day: str, columns: list[str]) -> DataFrame:
     """Rows whose cumulative value falls below the entity's previous reported value.
 
@@ -23,12 +17,19 @@ def check_monotonic(df: DataFrame, entity: str, day: str, columns: list[str]) ->
     the latest earlier day that has a non-null value (the largest if several
     rows share that day). One output row per distinct (entity, day, measure,
     value) that is below it; the first report of a series is never flagged.
+    All measures are compared in one pass over windows partitioned by the
+    entity alone, so the raw rows are shuffled once; only the flagged rows
+    are made distinct.
     """
-    long = (to_long(df.where(F.col(entity).isNotNull()), [entity, day], columns)
-            .where(F.col("value").isNotNull()).distinct())
-    prev = previous_reported(long, [entity, "measure"], day, "value", "previous_value")
-    return prev.where(F.col("value") < F.col("previous_value")).select(
-        entity, day, "measure", F.col("value").cast("long"), F.col("previous_value").cast("long"))
+    rows = df.where(F.col(entity).isNotNull()).select(entity, day, *columns)
+    rows = previous_reported(rows, entity, day, {c: f"__prev_{c}" for c in columns})
+    flagged = F.filter(F.array(*[
+        F.when(F.col(c) < F.col(f"__prev_{c}"),
+               F.struct(F.lit(c).alias("measure"), F.col(c).cast("long").alias("value"),
+                        F.col(f"__prev_{c}").cast("long").alias("previous_value")))
+        for c in columns]), lambda x: x.isNotNull())
+    out = rows.select(entity, day, F.explode(flagged).alias("__f"))
+    return out.select(entity, day, "__f.measure", "__f.value", "__f.previous_value").distinct()
 
 
 def check_primary_key(df: DataFrame, keys: list[str], rows: str = "rows") -> DataFrame:

@@ -110,19 +110,24 @@ def position_in_series(df: DataFrame, entity, order, output: str = "position") -
     return df.withColumn(output, F.row_number().over(series_window(entity, order)).cast("long"))
 
 
-def previous_reported(df: DataFrame, entity, order_day: str, value: str, output: str) -> DataFrame:
+def previous_reported(df: DataFrame, entity, order_day: str, value, output=None) -> DataFrame:
     """Value on the latest earlier day of the same entity that has one.
 
-    When several rows share that earlier day, the largest value is used.
-    Both windows order by the day number within the entity, so they share
-    one shuffle and one sort: a ``RANGE`` frame of the current day gives the
-    day's largest value, and a frame ending one day before the current day
-    keeps same-day rows out of the comparison.
+    ``value`` is one column (with ``output`` naming the result) or a mapping
+    ``{value column: output column}``. When several rows share that earlier
+    day, the largest value is used. All windows order by the same day
+    number within the entity, so they share one shuffle and one sort: a
+    ``RANGE`` frame of the current day gives the day's largest value, and a
+    frame ending one day before the current day keeps same-day rows out of
+    the comparison.
     """
+    outputs = dict(value) if isinstance(value, Mapping) else {value: output}
     entities = [entity] if isinstance(entity, str) else list(entity)
     w = Window.partitionBy(*entities).orderBy("__day_num")
-    df = df.withColumn("__day_num", F.unix_date(F.col(order_day)))
-    df = df.withColumn("__day_max", F.max(value).over(w.rangeBetween(0, 0)))
     earlier = w.rangeBetween(Window.unboundedPreceding, -1)
-    return (df.withColumn(output, F.last("__day_max", ignorenulls=True).over(earlier))
-              .drop("__day_max", "__day_num"))
+    df = df.withColumn("__day_num", F.unix_date(F.col(order_day)))
+    df = df.withColumns({f"__day_max_{i}": F.max(src).over(w.rangeBetween(0, 0))
+                         for i, src in enumerate(outputs)})
+    df = df.withColumns({out: F.last(f"__day_max_{i}", ignorenulls=True).over(earlier)
+                         for i, out in enumerate(outputs.values())})
+    return df.drop("__day_num", *[f"__day_max_{i}" for i in range(len(outputs))])

@@ -18,6 +18,7 @@ from panelkit.operators.frames import pad_frames, prefix_frames
 from panelkit.operators.joins import broadcast_if_small
 from panelkit.operators.windows import interpolate_linear
 from panelkit.plans.extracts import cases_extract_frame, vaccination_extract_frame
+from panelkit.sources.feeds import feeds
 
 # Initial selections of the dashboard's widgets.
 TREND_COUNTRIES = ("Federated Provinces of Arvenland", "Republic of Nalvora")
@@ -82,29 +83,36 @@ def build_trend_series(extract: DataFrame, names, measure: str = TREND_MEASURE,
                                 .select(entity).distinct())
     rows = extract.join(chosen, entity, "left_semi").select(entity, name, day, F.col(measure).alias("value"))
     frames = extract.agg(F.count_if(F.col(entity) == F.lit(anchor)).cast("long")).scalar()
-    y_max = rows.agg(F.max("value")).scalar()
-    date_min = rows.agg(F.min(day)).scalar()
-    date_max = rows.agg(F.max(day)).scalar()
+    bounds = rows.agg(F.struct(F.max("value").alias("y"), F.min(day).alias("lo"), F.max(day).alias("hi"))).scalar()
+    y_max, date_min, date_max = bounds.getField("y"), bounds.getField("lo"), bounds.getField("hi")
     framed = prefix_frames(rows.withColumn("frames", frames), entity, [day, F.col("value").asc_nulls_first()])
     return framed.select(entity, name, day, "value", "first_frame", "frames", y_max.alias("y_max"),
                          date_min.alias("date_min"), date_max.alias("date_max"))
 
 
-def trend_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Animated trend-line rows for the dashboard's initial country selection."""
-    return build_trend_series(cases_extract_frame(spark, source_dir), TREND_COUNTRIES)
+def trend_series(spark: SparkSession, source_dir: str, names=TREND_COUNTRIES, anchor: str = TREND_ANCHOR,
+                 measure: str = TREND_MEASURE) -> DataFrame:
+    """Animated trend-line rows for the chosen countries (by default the dashboard's initial selection).
+
+    Only the chosen countries' and the anchor's series are built.
+    """
+    extract = cases_extract_frame(spark, source_dir, alpha3=[anchor], names=list(names))
+    return build_trend_series(extract, names, measure, anchor)
 
 
-def build_comparison_panel(spark: SparkSession, cases: DataFrame, vaccinations: DataFrame, codes) -> DataFrame:
+def build_comparison_panel(spark: SparkSession, cases: DataFrame, vaccinations: DataFrame, codes,
+                           axis: DataFrame | None = None) -> DataFrame:
     """Doses, cases and deaths of the chosen countries on every day of the cases axis.
 
     Each chosen code gets every day from the first to the last case report
-    of any country; each day holds its vaccination rows (or one null row),
-    each paired with the day's case rows (or nulls).
+    of any country (``axis``: a frame with a ``Date_reported`` column, by
+    default ``cases``); each day holds its vaccination rows (or one null
+    row), each paired with the day's case rows (or nulls).
     """
     codes = list(codes)
-    lo = cases.agg(F.min("Date_reported")).scalar()
-    hi = cases.agg(F.max("Date_reported")).scalar()
+    axis = cases if axis is None else axis
+    span = axis.agg(F.struct(F.min("Date_reported").alias("lo"), F.max("Date_reported").alias("hi"))).scalar()
+    lo, hi = span.getField("lo"), span.getField("hi")
     chosen = spark.createDataFrame([(c,) for c in codes], "Country_code string")
     grid = entity_date_grid(chosen, "Country_code", "date", lo, hi)
     vac = vaccinations.where(F.col("Country_code").isin(codes)).select(
@@ -116,7 +124,13 @@ def build_comparison_panel(spark: SparkSession, cases: DataFrame, vaccinations:
                       "New_cases_per_million", "New_deaths_per_million")
 
 
-def comparison_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Comparison panel for the dashboard's chosen countries."""
-    return build_comparison_panel(spark, cases_extract_frame(spark, source_dir),
-                                  vaccination_extract_frame(spark, source_dir), COMPARISON_CODES)
+def comparison_panel(spark: SparkSession, source_dir: str, codes=COMPARISON_CODES) -> DataFrame:
+    """Comparison panel for the chosen countries (by default the dashboard's).
+
+    Only the chosen countries' series are built; the date axis spans every
+    case report of the feed.
+    """
+    codes = list(codes)
+    return build_comparison_panel(spark, cases_extract_frame(spark, source_dir, alpha3=codes),
+                                  vaccination_extract_frame(spark, source_dir, alpha3=codes), codes,
+                                  axis=feeds(spark, source_dir).who_daily)

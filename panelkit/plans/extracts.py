@@ -53,14 +53,14 @@ def export_extract(spark: SparkSession, stored_fact: DataFrame, build, schema: S
     return read_csv(spark, path, schema)
 
 
-def cases_extract_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lazy cases extract (same rows as the CSV export), for the dashboard datasets."""
-    return build_cases_extract(cases_fact_frame(spark, source_dir))
+def cases_extract_frame(spark: SparkSession, source_dir: str, alpha3=None, names=None) -> DataFrame:
+    """Lazy cases extract (same rows as the CSV export), optionally for some countries only."""
+    return build_cases_extract(cases_fact_frame(spark, source_dir, alpha3, names))
 
 
-def vaccination_extract_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lazy vaccination extract (same rows as the CSV export)."""
-    return build_vaccination_extract(vaccination_fact_frame(spark, source_dir))
+def vaccination_extract_frame(spark: SparkSession, source_dir: str, alpha3=None) -> DataFrame:
+    """Lazy vaccination extract (same rows as the CSV export), optionally for some countries only."""
+    return build_vaccination_extract(vaccination_fact_frame(spark, source_dir, alpha3))
 
 
 def cases_extract(spark: SparkSession, source_dir: str) -> DataFrame:

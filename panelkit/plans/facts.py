@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.dates import as_date, parse_yyyymmdd
 from panelkit.operators.clean import keep_national_level, null_negatives, select_leading
 from panelkit.operators.densify import densify_panel
+from panelkit.operators.joins import broadcast_if_small
 from panelkit.operators.lookups import add_per_capita, attach_population, code_lookup, convert_codes
 from panelkit.operators.windows import pct_growth, rolling_sum
 from panelkit.plans.common import job_warehouse
@@ -76,17 +77,24 @@ def build_cases_fact(who_daily: DataFrame, country_codes: DataFrame, population:
 
 
 def build_vaccination_fact(vaccination_daily: DataFrame, country_codes: DataFrame, population: DataFrame,
-                           start: str = VACCINATION_START, periods: int = WEEK) -> DataFrame:
+                           start: str = VACCINATION_START, periods: int = WEEK,
+                           only_keys: DataFrame | None = None) -> DataFrame:
     """National daily vaccinations on a dense daily grid with weekly sums, growth and rates.
 
     Keeps the first eight feed columns and national keys, fills every key
     onto every day from ``start`` to the latest day, then nulls negative
     daily values, computes weekly sums and growth on the source key, looks
-    up alpha-3 code and name, and adds per-hundred rates.
+    up alpha-3 code and name, and adds per-hundred rates. ``only_keys``
+    (one ``location_key`` column) restricts the output to those keys; the
+    grid still ends on the latest day of all national rows.
     """
     df = select_leading(vaccination_daily, 8)
     df = keep_national_level(df, "location_key")
-    df = densify_panel(df, "location_key", "date", start)
+    end = None
+    if only_keys is not None:
+        end = df.agg(F.max("date")).scalar()
+        df = df.join(broadcast_if_small(only_keys), "location_key", "left_semi")
+    df = densify_panel(df, "location_key", "date", start, end)
     new_cols = [f"new_{m}" for m in VACCINATION_MEASURES]
     df = null_negatives(df, new_cols)
     df = rolling_sum(df, "location_key", VACCINATION_ORDER,
@@ -112,16 +120,36 @@ def build_policy_fact(policy_daily: DataFrame) -> DataFrame:
                                parse_yyyymmdd("Date").alias("Date"), *POLICY_INDICES)
 
 
-def cases_fact_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lazy cases fact over one input folder (not stored)."""
+def source_codes_of(country_codes: DataFrame, alpha3=(), names=()) -> DataFrame:
+    """Source (alpha-2) codes whose looked-up alpha-3 code or name is among those given."""
+    lookup = code_lookup(country_codes)
+    chosen = F.col("__lookup_target").isin(list(alpha3)) | F.col("__lookup_name").isin(list(names))
+    return lookup.where(chosen).select(F.col("__lookup_code").alias("code"))
+
+
+def cases_fact_frame(spark: SparkSession, source_dir: str, alpha3=None, names=None) -> DataFrame:
+    """Lazy cases fact over one input folder (not stored).
+
+    With ``alpha3`` or ``names``, only the series of those countries are
+    built: the feed is cut to their source codes before the windows, which
+    is exact because every window partition is one whole source code.
+    """
     f = feeds(spark, source_dir)
-    return build_cases_fact(f.who_daily, f.country_codes, build_population_dim(f.population_wide))
+    who = f.who_daily
+    if alpha3 is not None or names is not None:
+        keep = source_codes_of(f.country_codes, alpha3 or (), names or ()).withColumnRenamed("code", "Country_code")
+        who = who.join(broadcast_if_small(keep), "Country_code", "left_semi")
+    return build_cases_fact(who, f.country_codes, build_population_dim(f.population_wide))
 
 
-def vaccination_fact_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lazy vaccination fact over one input folder (not stored)."""
+def vaccination_fact_frame(spark: SparkSession, source_dir: str, alpha3=None) -> DataFrame:
+    """Lazy vaccination fact over one input folder (not stored), optionally for some countries only."""
     f = feeds(spark, source_dir)
-    return build_vaccination_fact(f.vaccination_daily, f.country_codes, build_population_dim(f.population_wide))
+    only = None
+    if alpha3 is not None:
+        only = source_codes_of(f.country_codes, alpha3).withColumnRenamed("code", "location_key")
+    return build_vaccination_fact(f.vaccination_daily, f.country_codes, build_population_dim(f.population_wide),
+                                  only_keys=only)
 
 
 def policy_fact_frame(spark: SparkSession, source_dir: str) -> DataFrame:

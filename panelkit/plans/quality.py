@@ -72,8 +72,7 @@ def build_case_report_flags(who_daily: DataFrame, country_codes: DataFrame) -> D
     df = who_daily.join(known, F.col("Country_code") == F.col("__known"), "left")
     same_key = Window.partitionBy("Country_code").orderBy("Date_reported").rangeBetween(0, 0)
     df = df.withColumn("__key_rows", F.count(F.lit(1)).over(same_key))
-    for c in CASE_CUMULATIVES:
-        df = previous_reported(df, "Country_code", "Date_reported", c, f"__prev_{c}")
+    df = previous_reported(df, "Country_code", "Date_reported", {c: f"__prev_{c}" for c in CASE_CUMULATIVES})
     code = F.col("Country_code")
     fall = reduce(lambda a, b: a | b, [F.coalesce(F.col(c) < F.col(f"__prev_{c}"), F.lit(False))
                                        for c in CASE_CUMULATIVES])

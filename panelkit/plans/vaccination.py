@@ -35,6 +35,17 @@ def _keyed(df: DataFrame) -> DataFrame:
     return df.where(F.col("location_key").isNotNull())
 
 
+def _by_location(df: DataFrame, distinct: bool = False) -> DataFrame:
+    """Rows with a key, hash-partitioned by location key (optionally without exact repeats).
+
+    The per-location steps that follow (deduplication, windows, grouping by
+    key and day or week) all accept this partitioning, so the feed is
+    shuffled once. A location's rows are bounded by the days it reports.
+    """
+    out = _keyed(df).repartition("location_key")
+    return out.distinct() if distinct else out
+
+
 def build_vaccination_milestones(fact: DataFrame, milestones=MILESTONES) -> DataFrame:
     """First day each country's cumulative doses per hundred reached each milestone."""
     rate = F.col("cumulative_vaccine_doses_administered_per_hundred")
@@ -57,7 +68,7 @@ def build_interpolated_cumulative_doses(feed: DataFrame) -> DataFrame:
     Exact repeats count once; the remaining rows of one key and day are
     ordered by their values so that positions are reproducible.
     """
-    rows = _keyed(feed).distinct()
+    rows = _by_location(feed, distinct=True)
     order = ["date", F.col(CUM_DOSES).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in FEED_COLUMNS
                                                             if c not in ("date", "location_key", CUM_DOSES)]
     filled = interpolate_linear(rows, "location_key", order, CUM_DOSES, "filled")
@@ -90,9 +101,10 @@ def subnational_vaccination_panel(spark: SparkSession, source_dir: str) -> DataF
 
 def build_location_hierarchy(feed: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Country, level, parent, reporting span, row counts and listing of every location key."""
-    per_key = (_keyed(feed).groupBy("location_key")
-                           .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-                                F.count(F.lit(1)).alias("rows"), F.countDistinct("date").alias("days")))
+    per_day = _by_location(feed).groupBy("location_key", "date").agg(F.count(F.lit(1)).alias("__n"))
+    per_key = (per_day.groupBy("location_key")
+                      .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                           F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("days")))
     known = broadcast_if_small(country_codes.select(F.col("alpha_2").alias("__a2")).distinct())
     out = (per_key.withColumn("country", country_of_key("location_key"))
                   .join(known, F.col("country") == F.col("__a2"), "left"))
@@ -108,12 +120,18 @@ def location_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_subnational_weekly_doses(feed: DataFrame) -> DataFrame:
-    """Doses, days reported and the week's last cumulative value per location and week."""
-    rows = _keyed(feed).distinct()
-    last = F.max(F.when(F.col(CUM_DOSES).isNotNull(), F.struct(F.col("date").alias("d"), F.col(CUM_DOSES).alias("v"))))
-    return (rows.groupBy("location_key", week_start("date").alias("week_start"))
-                .agg(F.sum(DOSES).alias("doses"), F.countDistinct("date").alias("days_reported"),
-                     last.getField("v").alias("last_cumulative")))
+    """Doses, days reported and the week's last cumulative value per location and week.
+
+    Distinct rows are first reduced to one row per location and day, so the
+    weekly step counts days without a distinct aggregate.
+    """
+    rows = _by_location(feed, distinct=True)
+    daily = rows.groupBy("location_key", "date").agg(F.sum(DOSES).alias("__doses"),
+                                                    F.max(CUM_DOSES).alias("__cum"))
+    last = F.max(F.when(F.col("__cum").isNotNull(), F.struct(F.col("date").alias("d"), F.col("__cum").alias("v"))))
+    return (daily.groupBy("location_key", week_start("date").alias("week_start"))
+                 .agg(F.sum("__doses").alias("doses"), F.count(F.lit(1)).alias("days_reported"),
+                      last.getField("v").alias("last_cumulative")))
 
 
 def subnational_weekly_doses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,7 +163,7 @@ def subnational_coverage_check(spark: SparkSession, source_dir: str) -> DataFram
 
 def build_top_locations_per_country(feed: DataFrame, top: int = TOP_LOCATIONS) -> DataFrame:
     """Each country's sub-national locations with the most doses, ranks up to ``top``, ties kept."""
-    rows = _keyed(feed).distinct().where(F.col("location_key").contains("_"))
+    rows = _by_location(feed.where(F.col("location_key").contains("_")), distinct=True)
     totals = (rows.groupBy("location_key").agg(F.sum(DOSES).alias("total_doses"))
                   .where(F.col("total_doses").isNotNull())
                   .withColumn("country", country_of_key("location_key")))
@@ -173,7 +191,7 @@ def stale_locations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_reporting_gaps(feed: DataFrame) -> DataFrame:
     """Days present, days missing and the longest run of missing days within each location's span."""
-    days = _keyed(feed).select("location_key", "date").distinct()
+    days = _by_location(feed.select("location_key", "date"), distinct=True)
     w = Window.partitionBy("location_key").orderBy("date")
     days = days.withColumn("__gap", F.datediff(F.col("date"), F.lag("date").over(w)) - 1)
     out = days.groupBy("location_key").agg(
@@ -191,7 +209,7 @@ def reporting_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_cumulative_reconciliation(feed: DataFrame) -> DataFrame:
     """Last reported cumulative doses against the sum of daily doses up to that day, per location."""
-    rows = _keyed(feed).distinct()
+    rows = _by_location(feed, distinct=True)
     last_day = F.max(F.when(F.col(CUM_DOSES).isNotNull(), F.col("date"))).over(Window.partitionBy("location_key"))
     rows = rows.withColumn("__last", last_day).where(F.col("__last").isNotNull())
     out = rows.groupBy("location_key").agg(
@@ -219,7 +237,7 @@ def distinct_vaccination_reports(spark: SparkSession, source_dir: str) -> DataFr
 
 def build_latest_vaccination_status(feed: DataFrame) -> DataFrame:
     """Each location's latest day with cumulative doses, the doses and persons vaccinated then."""
-    per_day = (_keyed(feed).groupBy("location_key", "date")
+    per_day = (_by_location(feed).groupBy("location_key", "date")
                            .agg(F.max(CUM_DOSES).alias("__doses"),
                                 F.max("cumulative_persons_vaccinated").alias("__persons")))
     latest = F.max(F.when(F.col("__doses").isNotNull(),
