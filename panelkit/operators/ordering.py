@@ -11,10 +11,12 @@ def sort_panel(df: DataFrame, entity: str, day: str) -> DataFrame:
     return df.orderBy(F.col(entity).asc_nulls_last(), F.col(day).asc())
 
 
-def global_position(df: DataFrame, group: str, order: list[str], output: str = "position") -> DataFrame:
+def global_position(df: DataFrame, group: str, order: list[str], output: str = "position",
+                    tiebreak: list[str] = ()) -> DataFrame:
     """1-based position of every row in the order (group ASC NULLS LAST, order...).
 
-    Rows that tie on all sort keys take consecutive positions in any order.
+    Rows that tie on all sort keys take consecutive positions, ordered by
+    the ``tiebreak`` columns (ascending, nulls first).
     Rather than one window over the whole table, which would run in a
     single task, rows are counted per sort key; a running sum gives each
     key's offset (per group, then across the small table of group totals),
@@ -36,7 +38,7 @@ def global_position(df: DataFrame, group: str, order: list[str], output: str = "
     for k, c in zip(keys, key_cols):
         cond = cond & F.col(k).eqNullSafe(F.col(c))
     joined = df.join(offsets, cond, "inner").drop(*key_cols)
-    tie = Window.partitionBy(*keys).orderBy(F.lit(1))
+    tie = Window.partitionBy(*keys).orderBy(*([F.col(c).asc_nulls_first() for c in tiebreak] or [F.lit(1)]))
     return joined.withColumn(output, (F.col("__offset") + F.row_number().over(tie)).cast("long")).drop("__offset")
 
 

@@ -91,7 +91,8 @@ def entity_options(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_sort_panel(extract: DataFrame) -> DataFrame:
     """Cases extract rows with their position in (code ASC NULLS LAST, date) order."""
     df = extract.select("Country_code", "Date_reported", "Country_name", "New_cases_per_million")
-    return global_position(df, "Country_code", ["Date_reported"]).select(
+    return global_position(df, "Country_code", ["Date_reported"],
+                           tiebreak=["Country_name", "New_cases_per_million"]).select(
         "position", "Country_code", "Date_reported", "Country_name", "New_cases_per_million")
 
 

@@ -6,8 +6,9 @@ from panelkit import jobs, reference_sql
 from tests.compare import assert_same_rows, data_dir, duck_rows
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql.available())
-def test_job_matches_reference_sql(spark, name):
-    src = data_dir("sf0.01")
+def test_job_matches_reference_sql(spark, name, scale):
+    src = data_dir(scale)
     cols, rows = duck_rows(src, reference_sql.load(name))
     assert_same_rows(getattr(jobs, name)(spark, src), cols, rows)
