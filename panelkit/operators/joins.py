@@ -15,11 +15,18 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                       bound_by: DataFrame | None = None, rows: int | None = None) -> DataFrame:
     """Broadcast hint for ``df`` if it has at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a
-    large input.
+    The bound is, in order of preference: ``rows``, a row count known from
+    parameters (such as the days of a calendar); the row count of
+    ``bound_by``, a source that ``df`` is derived from without growing it
+    (a lookup grouped from a country list is no longer than the list), which
+    is a plain scan rather than the derived plan; or the rows of ``df``
+    itself. Counting stops after ``max_rows + 1`` rows either way.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if rows is None:
+        probe = df if bound_by is None else bound_by
+        rows = probe.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df

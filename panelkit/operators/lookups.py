@@ -28,14 +28,15 @@ def code_lookup(country_codes: DataFrame, from_code: str = "alpha_2", to_code: s
 
 def convert_codes(df: DataFrame, code_col: str, lookup: DataFrame, out_code: str = "Country_code",
                   out_name: str = "Country_name", drop: tuple[str, ...] = (),
-                  null_safe: bool = False) -> DataFrame:
+                  null_safe: bool = False, bound_by: DataFrame | None = None) -> DataFrame:
     """Left lookup from one code system to another, adding the canonical name.
 
     ``lookup`` comes from :func:`code_lookup`. The source code column and
     the ``drop`` columns are removed; unmatched rows keep nulls. Null codes
-    never match unless ``null_safe`` is set.
+    never match unless ``null_safe`` is set. ``bound_by`` is the country
+    list the lookup was built from, whose size bounds the lookup's.
     """
-    small = broadcast_if_small(lookup)
+    small = broadcast_if_small(lookup, bound_by=bound_by)
     cond = (F.col(code_col).eqNullSafe(F.col("__lookup_code")) if null_safe
             else F.col(code_col) == F.col("__lookup_code"))
     out = df.join(small, cond, "left")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.numeric import per_capita
 from panelkit.operators.joins import broadcast_if_small
-from panelkit.plans.dimensions import build_location_dim, build_population_dim, build_time_dim
+from panelkit.plans.dimensions import build_location_dim, build_population_dim, build_time_dim, calendar_length
 from panelkit.plans.facts import cases_fact_frame, policy_fact_frame, vaccination_fact_frame
 from panelkit.sources.feeds import feeds
 
 
 def build_star_join(spark: SparkSession, cases: DataFrame, vaccinations: DataFrame, policy: DataFrame,
-                    location: DataFrame, time_dim: DataFrame) -> DataFrame:
+                    location: DataFrame, time_dim: DataFrame, calendar_days: int | None = None) -> DataFrame:
     """Cases fact left-joined to vaccinations, national policy, location and calendar.
 
     The two fact-to-fact joins share the (code, day) key, so the cases side
@@ -29,7 +29,8 @@ def build_star_join(spark: SparkSession, cases: DataFrame, vaccinations: DataFra
     p = policy.where(F.col("Jurisdiction") == "NAT_TOTAL").select(
         F.col("CountryCode").alias("__p_code"), F.col("Date").alias("__p_date"), "StringencyIndex_Average")
     loc = broadcast_if_small(location.select(F.col("alpha_3").alias("__l_code"), "region", "sub_region"))
-    cal = broadcast_if_small(time_dim.select(F.col("Date").alias("__t_date"), "Week", "Month", "Year"))
+    cal = broadcast_if_small(time_dim.select(F.col("Date").alias("__t_date"), "Week", "Month", "Year"),
+                             rows=calendar_days)
     out = (c.join(v, (F.col("Country_code") == F.col("__v_code")) & (F.col("Date_reported") == F.col("__v_date")), "left")
             .join(p, (F.col("Country_code") == F.col("__p_code")) & (F.col("Date_reported") == F.col("__p_date")), "left")
             .join(loc, F.col("Country_code") == F.col("__l_code"), "left")
@@ -45,7 +46,7 @@ def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
     f = feeds(spark, source_dir)
     return build_star_join(spark, cases_fact_frame(spark, source_dir), vaccination_fact_frame(spark, source_dir),
                            policy_fact_frame(spark, source_dir), build_location_dim(f.country_codes),
-                           build_time_dim(spark))
+                           build_time_dim(spark), calendar_days=calendar_length())
 
 
 def build_geo_period_rollup(fact: DataFrame, code: str, day: str, measure: str, location: DataFrame, geo: str,

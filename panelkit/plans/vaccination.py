@@ -105,7 +105,8 @@ def build_location_hierarchy(feed: DataFrame, country_codes: DataFrame) -> DataF
     per_key = (per_day.groupBy("location_key")
                       .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
                            F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("days")))
-    known = broadcast_if_small(country_codes.select(F.col("alpha_2").alias("__a2")).distinct())
+    known = broadcast_if_small(country_codes.select(F.col("alpha_2").alias("__a2")).distinct(),
+                               bound_by=country_codes)
     out = (per_key.withColumn("country", country_of_key("location_key"))
                   .join(known, F.col("country") == F.col("__a2"), "left"))
     return out.select("location_key", "country", key_level("location_key").alias("level"),
