@@ -5,8 +5,10 @@ from panelkit.plans.approximate import (approx_daily_dose_quantiles, approx_dist
 from panelkit.plans.cases_reports import (case_fatality_ratio, days_since_first_case, doubling_time,
                                           peak_week_per_country, region_weekly_totals, reporting_anomalies,
                                           rolling_mean, weekly_country_summary, weekly_top_countries)
-from panelkit.plans.dashboard import (comparison_panel, map_frames_case_growth, map_frames_cumulative_doses,
-                                      map_frames_death_growth, map_frames_new_cases, trend_series)
+from panelkit.plans.dashboard import (comparison_panel, map_frames_case_growth, map_frames_cumulative_cases,
+                                      map_frames_cumulative_deaths, map_frames_cumulative_doses,
+                                      map_frames_death_growth, map_frames_new_cases, map_frames_new_deaths,
+                                      map_frames_new_doses, trend_series)
 from panelkit.plans.dimensions import gdp_growth_dim, location_dim, population_dim
 from panelkit.plans.extracts import (cases_extract, entity_options, rows_to_documents, sort_panel,
                                      vaccination_extract)
@@ -56,4 +58,5 @@ __all__ = [
     "forecast_weekly_cases", "trajectory_clusters",
     "stream_cases_fact", "stream_distinct_vaccination_reports", "stream_latest_vaccination_status",
     "stream_policy_change_events", "stream_weekly_case_totals",
+    "map_frames_cumulative_cases", "map_frames_cumulative_deaths", "map_frames_new_deaths", "map_frames_new_doses",
 ]

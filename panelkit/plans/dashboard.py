@@ -70,6 +70,30 @@ def map_frames_cumulative_doses(spark: SparkSession, source_dir: str) -> DataFra
                             bins.CUMULATIVE_DOSES_PER_HUNDRED, interpolate=True)
 
 
+def map_frames_cumulative_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Animated-map rows of cumulative cases per million in bins, padded per day."""
+    return build_map_frames(cases_extract_frame(spark, source_dir), "Cumulative_cases_per_million", "Date_reported",
+                            bins.CUMULATIVE_CASES_PER_MILLION)
+
+
+def map_frames_cumulative_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Animated-map rows of cumulative deaths per million in bins, padded per day."""
+    return build_map_frames(cases_extract_frame(spark, source_dir), "Cumulative_deaths_per_million", "Date_reported",
+                            bins.CUMULATIVE_DEATHS_PER_MILLION)
+
+
+def map_frames_new_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Animated-map rows of new deaths per million in bins, padded per day."""
+    return build_map_frames(cases_extract_frame(spark, source_dir), "New_deaths_per_million", "Date_reported",
+                            bins.NEW_DEATHS_PER_MILLION)
+
+
+def map_frames_new_doses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Animated-map rows of new doses per hundred in bins, padded per day (no gap filling)."""
+    return build_map_frames(vaccination_extract_frame(spark, source_dir),
+                            "new_vaccine_doses_administered_per_hundred", "date", bins.NEW_DOSES_PER_HUNDRED)
+
+
 def build_trend_series(extract: DataFrame, names, measure: str = TREND_MEASURE, anchor: str = TREND_ANCHOR,
                        entity: str = "Country_code", name: str = "Country_name",
                        day: str = "Date_reported") -> DataFrame:

@@ -61,7 +61,13 @@ def job_feed(job: str) -> str:
             "stream_policy_change_events": "policy_daily"}[job]
 
 
-def cases_fact_table(spark: SparkSession, source_dir: str, log: str, table: str) -> MaintainedTable:
+# Hash buckets of a maintained table: the unit a batch recomputes and replaces.
+# More buckets make small late batches cheaper; each bucket is one folder.
+DEFAULT_BUCKETS = 64
+
+
+def cases_fact_table(spark: SparkSession, source_dir: str, log: str, table: str,
+                     buckets: int = DEFAULT_BUCKETS) -> MaintainedTable:
     """Cases fact maintained per country-code bucket; dimensions come from ``source_dir``."""
     f = feeds(spark, source_dir)
     codes, population = f.country_codes, build_population_dim(f.population_wide)
@@ -69,14 +75,15 @@ def cases_fact_table(spark: SparkSession, source_dir: str, log: str, table: str)
     def compute(rows: DataFrame) -> DataFrame:
         return build_cases_fact(rows, codes, population, carry=(BUCKET,))
 
-    return MaintainedTable(log, table, ["Country_code"], compute)
+    return MaintainedTable(log, table, ["Country_code"], compute, buckets)
 
 
 def stream_cases_fact(spark: SparkSession, source_dir: str, stream_path: str | None = None,
-                      max_files_per_trigger: int = 1, output_dir: str | None = None) -> DataFrame:
+                      max_files_per_trigger: int = 1, output_dir: str | None = None,
+        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Keep the cases fact current from the case feed read as a stream."""
     src, ckpt, log, out = _locations(spark, source_dir, "stream_cases_fact", stream_path, output_dir)
-    table = cases_fact_table(spark, source_dir, log, out)
+    table = cases_fact_table(spark, source_dir, log, out, buckets)
     run_stream(spark, read_feed_stream(spark, src, "who_daily", max_files_per_trigger), table, ckpt)
     return table.read(spark)
 
@@ -90,28 +97,31 @@ def weekly_totals(rows: DataFrame) -> DataFrame:
 
 
 def stream_weekly_case_totals(spark: SparkSession, source_dir: str, stream_path: str | None = None,
-                              max_files_per_trigger: int = 1, output_dir: str | None = None) -> DataFrame:
+                              max_files_per_trigger: int = 1, output_dir: str | None = None,
+        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Keep weekly case and death totals per country current, weeks reopened by late rows included."""
     src, ckpt, log, out = _locations(spark, source_dir, "stream_weekly_case_totals", stream_path, output_dir)
-    table = MaintainedTable(log, out, ["Country_code"], weekly_totals)
+    table = MaintainedTable(log, out, ["Country_code"], weekly_totals, buckets)
     run_stream(spark, read_feed_stream(spark, src, "who_daily", max_files_per_trigger), table, ckpt)
     return table.read(spark)
 
 
 def stream_latest_vaccination_status(spark: SparkSession, source_dir: str, stream_path: str | None = None,
-                                     max_files_per_trigger: int = 1, output_dir: str | None = None) -> DataFrame:
+                                     max_files_per_trigger: int = 1, output_dir: str | None = None,
+        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Upsert each location's latest cumulative doses into a status table; older late rows never win."""
     src, ckpt, log, out = _locations(spark, source_dir, "stream_latest_vaccination_status", stream_path, output_dir)
-    table = MaintainedTable(log, out, ["location_key"], build_latest_vaccination_status)
+    table = MaintainedTable(log, out, ["location_key"], build_latest_vaccination_status, buckets)
     run_stream(spark, read_feed_stream(spark, src, "vaccination_daily", max_files_per_trigger), table, ckpt)
     return table.read(spark)
 
 
 def stream_policy_change_events(spark: SparkSession, source_dir: str, stream_path: str | None = None,
-                                max_files_per_trigger: int = 1, output_dir: str | None = None) -> DataFrame:
+                                max_files_per_trigger: int = 1, output_dir: str | None = None,
+        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Emit stringency change events, correcting events whose previous value a late row changes."""
     src, ckpt, log, out = _locations(spark, source_dir, "stream_policy_change_events", stream_path, output_dir)
-    table = MaintainedTable(log, out, JURISDICTION, build_policy_change_events)
+    table = MaintainedTable(log, out, JURISDICTION, build_policy_change_events, buckets)
     run_stream(spark, read_feed_stream(spark, src, "policy_daily", max_files_per_trigger), table, ckpt)
     return table.read(spark)
 
