@@ -43,3 +43,19 @@ def test_validation_splits_every_row(spark):
     reasons = {r.r for r in flagged.select(F.explode("reasons").alias("r")).distinct().collect()}
     assert reasons <= {"null_code", "unknown_code", "repeated_key", "cumulative_fall"}
     assert {"null_code", "unknown_code", "repeated_key"} <= reasons
+
+
+def test_star_tables_in_the_catalog(spark, scratch_dir):
+    from panelkit.sources.catalog import create_typed_tables
+    src = data_dir("sf0.001")
+    out = os.path.join(scratch_dir, "refresh")
+    refresh.run_full_refresh(spark, src, out).collect()
+    names = create_typed_tables(spark, "panel_test", os.path.join(out, "star"))
+    assert len(names) == 5
+    got = spark.sql("SELECT count(*) AS n FROM panel_test.cases_fact WHERE Weekly_cases IS NOT NULL").first().n
+    star = Warehouse(os.path.join(out, "star"))
+    assert got == star.read(spark, "cases_fact").where(F.col("Weekly_cases").isNotNull()).count()
+    types = {f.name: f.dataType.simpleString() for f in spark.table("panel_test.time_dim").schema.fields}
+    assert types["Date"] == "date" and types["Week"] == "int"
+    create_typed_tables(spark, "panel_test", os.path.join(out, "star"))
+    assert spark.table("panel_test.location_dim").count() == 240
