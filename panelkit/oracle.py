@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs as an executable statement of their results.
+"""Oracle SQL kept beside the jobs as an executable statement of their results.
 
 Each ``<job>.sql`` file in :mod:`panelkit.plans` states, in DuckDB's SQL
 over the feeds registered as views under their own names, what the job of
@@ -13,7 +13,7 @@ from importlib import resources
 
 
 def available() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+    """Names of the jobs that have oracle SQL."""
     folder = resources.files("panelkit.plans")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
@@ -39,7 +39,7 @@ def _ordered_needs(name: str, seen: list[str]) -> None:
 
 
 def load(name: str) -> str:
-    """Reference SQL of job ``name``, with the SQL of the jobs it needs inlined."""
+    """Oracle SQL of job ``name``, with the SQL of the jobs it needs inlined."""
     deps: list[str] = []
     _ordered_needs(name, deps)
     body = _text(name)

@@ -1,4 +1,4 @@
-"""Row-multiset comparison of Spark results with reference SQL run in DuckDB."""
+"""Row-multiset comparison of Spark results with oracle SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -68,4 +68,4 @@ def assert_same_rows(spark_df, expected_cols, expected_rows, max_report: int = 5
         missing = list((want - got).items())[:max_report]
         raise AssertionError(
             f"rows differ: {sum(got.values())} vs {sum(want.values())} rows\n"
-            f"only in Spark: {extra}\nonly in reference: {missing}")
+            f"only in Spark: {extra}\nonly in the oracle: {missing}")

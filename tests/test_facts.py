@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit import reference_sql
+from panelkit import oracle
 from panelkit.plans import facts
 from panelkit.plans.dimensions import build_population_dim
 from panelkit.sources.feeds import feeds
@@ -33,9 +33,9 @@ def _codes(src, sql):
     ("cases_fact", facts.cases_fact),
     ("policy_fact", facts.policy_fact),
 ])
-def test_fact_matches_reference_sql(spark, name, build):
+def test_fact_matches_oracle(spark, name, build):
     src = data_dir("sf0.01")
-    cols, rows = duck_rows(src, reference_sql.load(name))
+    cols, rows = duck_rows(src, oracle.load(name))
     assert_same_rows(build(spark, src), cols, rows)
 
 
@@ -48,7 +48,7 @@ def test_cases_fact_without_conflicting_series(spark, scale):
     got = facts.build_cases_fact(who, f.country_codes, build_population_dim(f.population_wide))
     con = duck(src)
     con.execute("CREATE TABLE who_kept AS SELECT * FROM who_daily WHERE " + _keep("Country_code", bad))
-    sql = reference_sql.load("cases_fact").replace("FROM who_daily", "FROM who_kept")
+    sql = oracle.load("cases_fact").replace("FROM who_daily", "FROM who_kept")
     cur = con.execute(sql)
     assert_same_rows(got, [d[0] for d in cur.description], cur.fetchall())
 
@@ -62,7 +62,7 @@ def test_vaccination_fact_without_conflicting_series(spark, scale):
     got = facts.build_vaccination_fact(vac, f.country_codes, build_population_dim(f.population_wide))
     con = duck(src)
     con.execute("CREATE TABLE vac_kept AS SELECT * FROM vaccination_daily WHERE " + _keep("location_key", bad))
-    sql = reference_sql.load("vaccination_fact").replace("FROM vaccination_daily", "FROM vac_kept")
+    sql = oracle.load("vaccination_fact").replace("FROM vaccination_daily", "FROM vac_kept")
     cur = con.execute(sql)
     assert_same_rows(got, [d[0] for d in cur.description], cur.fetchall())
 
