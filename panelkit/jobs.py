@@ -22,7 +22,8 @@ from panelkit.plans.quality import (check_feed_keys_vaccinations, check_monotoni
                                     check_primary_key_cases, check_primary_key_location, check_primary_key_policy,
                                     check_primary_key_vaccinations, missing_population, unmatched_country_codes,
                                     validate_case_reports)
-from panelkit.plans.star import star_join, star_rollup_region_month, vaccination_rollup_subregion_month
+from panelkit.plans.star import (gdp_growth_vs_burden, star_join, star_rollup_region_month,
+                                 vaccination_coverage_by_region, vaccination_rollup_subregion_month)
 from panelkit.plans.vaccination import (cumulative_reconciliation, distinct_vaccination_reports,
                                         interpolate_cumulative_doses_all_locations, latest_vaccination_status,
                                         location_hierarchy, reporting_gaps, stale_locations,
@@ -59,4 +60,5 @@ __all__ = [
     "stream_cases_fact", "stream_distinct_vaccination_reports", "stream_latest_vaccination_status",
     "stream_policy_change_events", "stream_weekly_case_totals",
     "map_frames_cumulative_cases", "map_frames_cumulative_deaths", "map_frames_new_deaths", "map_frames_new_doses",
+    "gdp_growth_vs_burden", "vaccination_coverage_by_region",
 ]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.dates import week_start
 from panelkit.functions.numeric import per_capita
 from panelkit.operators.joins import broadcast_if_small
 from panelkit.plans.dimensions import build_location_dim, build_population_dim, build_time_dim, calendar_length
@@ -92,3 +93,66 @@ def vaccination_rollup_subregion_month(spark: SparkSession, source_dir: str) ->
                                    "new_vaccine_doses_administered", build_location_dim(f.country_codes),
                                    "sub_region", build_population_dim(f.population_wide), 100.0,
                                    "doses_per_hundred")
+
+
+def build_gdp_growth_vs_burden(cases_fact: DataFrame, gdp_growth: DataFrame, population: DataFrame) -> DataFrame:
+    """Per country and year: GDP growth beside cases and deaths per million of that year.
+
+    Daily counts of the cases fact are summed per country (alpha-3) and
+    calendar year and divided by that year's population; countries or
+    years without a GDP figure keep a null growth.
+    """
+    yearly = (cases_fact.where(F.col("Country_code").isNotNull())
+                        .groupBy("Country_code", F.year("Date_reported").alias("Year"))
+                        .agg(F.sum("New_cases").alias("cases"), F.sum("New_deaths").alias("deaths")))
+    gdp = broadcast_if_small(gdp_growth.select(F.col("Country").alias("__g"), F.col("Year").alias("__gy"),
+                                               "gdp_growth"))
+    pop = broadcast_if_small(population.select(F.col("Country").alias("__p"), F.col("Year").alias("__py"),
+                                               "population"))
+    out = (yearly.join(gdp, (F.col("Country_code") == F.col("__g")) & (F.col("Year") == F.col("__gy")), "left")
+                 .join(pop, (F.col("Country_code") == F.col("__p")) & (F.col("Year") == F.col("__py")), "left"))
+    return out.select("Country_code", F.col("Year").cast("int"), "gdp_growth", "cases", "deaths", "population",
+                      per_capita(F.col("cases"), F.col("population"), 1e6).alias("cases_per_million"),
+                      per_capita(F.col("deaths"), F.col("population"), 1e6).alias("deaths_per_million"))
+
+
+def gdp_growth_vs_burden(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GDP growth per country and year beside that year's cases and deaths per million."""
+    from panelkit.plans.dimensions import build_gdp_growth_dim
+    f = feeds(spark, source_dir)
+    return build_gdp_growth_vs_burden(cases_fact_frame(spark, source_dir), build_gdp_growth_dim(f.gdp_growth_wide),
+                                      build_population_dim(f.population_wide))
+
+
+def build_vaccination_coverage_by_region(vaccination_fact: DataFrame, location: DataFrame,
+                                         population: DataFrame) -> DataFrame:
+    """Persons vaccinated per hundred per region and week.
+
+    Each country contributes its cumulative persons vaccinated on its latest
+    day of the week with a value (the largest if several rows); the region's
+    coverage is the sum over reporting countries divided by their summed
+    population of the week's year. Countries without a region form the null
+    region.
+    """
+    rows = vaccination_fact.where(F.col("Country_code").isNotNull()
+                                  & F.col("cumulative_persons_vaccinated").isNotNull())
+    latest = F.max(F.struct(F.col("date").alias("d"), F.col("cumulative_persons_vaccinated").alias("v")))
+    weekly = (rows.groupBy("Country_code", week_start("date").alias("week_start")).agg(latest.alias("__l"))
+                  .select("Country_code", "week_start", F.col("__l.v").alias("persons")))
+    loc = broadcast_if_small(location.select(F.col("alpha_3").alias("__code"), "region"))
+    pop = broadcast_if_small(population.select(F.col("Country").alias("__p"), F.col("Year").alias("__py"),
+                                               F.col("population").alias("__pop")))
+    out = (weekly.join(loc, F.col("Country_code") == F.col("__code"), "left")
+                 .join(pop, (F.col("Country_code") == F.col("__p")) & (F.year("week_start") == F.col("__py")), "left"))
+    grouped = out.groupBy("region", "week_start").agg(F.count(F.lit(1)).alias("countries"),
+                                                      F.sum("persons").alias("persons"),
+                                                      F.sum("__pop").alias("population"))
+    return grouped.withColumn("persons_per_hundred", per_capita(F.col("persons"), F.col("population"), 100.0))
+
+
+def vaccination_coverage_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly persons vaccinated per hundred per region."""
+    f = feeds(spark, source_dir)
+    return build_vaccination_coverage_by_region(vaccination_fact_frame(spark, source_dir),
+                                                build_location_dim(f.country_codes),
+                                                build_population_dim(f.population_wide))
