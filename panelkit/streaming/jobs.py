@@ -23,11 +23,21 @@ from panelkit.plans.policy import JURISDICTION, build_policy_change_events
 from panelkit.plans.vaccination import FEED_COLUMNS, build_latest_vaccination_status
 from panelkit.session import job_output_dir
 from panelkit.sources.feeds import feed_path, feeds
-from panelkit.streaming.maintained import BUCKET, MaintainedTable, run_stream
+from panelkit.streaming.maintained import BUCKET, MaintainedTable, UpsertTable, run_stream
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already names a state store provider.
+
+    The provider is recorded with a query's checkpoint, so it must stay the
+    same for the life of that checkpoint.
+    """
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def read_feed_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A feed folder (or file pattern) read as a stream of files, with its declared schema."""
     return (spark.readStream.schema(schemas.FEEDS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
@@ -91,18 +101,28 @@ def stream_cases_fact(spark: SparkSession, source_dir: str, stream_path: str | N
 def weekly_totals(rows: DataFrame) -> DataFrame:
     """Cases, deaths and rows per country and Monday-starting week, every row counted."""
     keyed = rows.where(F.col("Country_code").isNotNull())
-    return (keyed.groupBy(BUCKET, "Country_code", week_start("Date_reported").alias("week_start"))
+    return (keyed.groupBy("Country_code", week_start("Date_reported").alias("week_start"))
                  .agg(F.sum("New_cases").alias("new_cases"), F.sum("New_deaths").alias("new_deaths"),
                       F.count(F.lit(1)).alias("rows")))
 
 
 def stream_weekly_case_totals(spark: SparkSession, source_dir: str, stream_path: str | None = None,
                               max_files_per_trigger: int = 1, output_dir: str | None = None,
-        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Keep weekly case and death totals per country current, weeks reopened by late rows included."""
-    src, ckpt, log, out = _locations(spark, source_dir, "stream_weekly_case_totals", stream_path, output_dir)
-    table = MaintainedTable(log, out, ["Country_code"], weekly_totals, buckets)
-    run_stream(spark, read_feed_stream(spark, src, "who_daily", max_files_per_trigger), table, ckpt)
+                              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Keep weekly case and death totals per country current, weeks reopened by late rows included.
+
+    A streaming aggregation without a watermark keeps every week's totals
+    in the state store, so no row is dropped for arriving late; in
+    ``update`` mode each batch emits the weeks it changed, which are merged
+    into the table by (country, week).
+    """
+    src, ckpt, _, out = _locations(spark, source_dir, "stream_weekly_case_totals", stream_path, output_dir)
+    use_rocksdb_state(spark)
+    table = UpsertTable(out, ["Country_code", "week_start"], buckets)
+    totals = weekly_totals(read_feed_stream(spark, src, "who_daily", max_files_per_trigger))
+    query = (totals.writeStream.outputMode("update").foreachBatch(table.merge_batch)
+                   .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    query.awaitTermination()
     return table.read(spark)
 
 
@@ -135,8 +155,7 @@ def stream_distinct_vaccination_reports(spark: SparkSession, source_dir: str, st
     provider) and the file sink commits each batch exactly once.
     """
     src, ckpt, _, out = _locations(spark, source_dir, "stream_distinct_vaccination_reports", stream_path, output_dir)
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    use_rocksdb_state(spark)
     stream = read_feed_stream(spark, src, "vaccination_daily", max_files_per_trigger).select(*FEED_COLUMNS)
     query = (stream.dropDuplicates().writeStream.format("parquet").option("path", out)
                    .option("checkpointLocation", ckpt).outputMode("append").trigger(availableNow=True).start())

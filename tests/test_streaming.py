@@ -52,12 +52,20 @@ def test_stream_cases_fact_with_late_rows_and_restart(spark, scratch_dir):
                                                       build_population_dim(f.population_wide)))
 
 
-def test_stream_weekly_totals(spark, scratch_dir):
+def test_stream_weekly_totals_with_restart(spark, scratch_dir):
     src = data_dir("odd")
     feed_dir = os.path.join(scratch_dir, "feed")
+    staged = os.path.join(scratch_dir, "staged")
     os.makedirs(feed_dir)
-    split_feed(src, "who_daily", feed_dir, 4)
-    got = jobs.stream_weekly_case_totals(spark, src, stream_path=feed_dir, output_dir=os.path.join(scratch_dir, "o"))
+    os.makedirs(staged)
+    paths = split_feed(src, "who_daily", staged, 4)
+    out = os.path.join(scratch_dir, "o")
+    for p in paths[:2]:
+        os.link(p, os.path.join(feed_dir, os.path.basename(p)))
+    jobs.stream_weekly_case_totals(spark, src, stream_path=feed_dir, output_dir=out).count()
+    for p in paths[2:]:
+        os.link(p, os.path.join(feed_dir, os.path.basename(p)))
+    got = jobs.stream_weekly_case_totals(spark, src, stream_path=feed_dir, output_dir=out)
     from panelkit.functions.dates import week_start
     from pyspark.sql import functions as F
     who = feeds(spark, src).who_daily.where(F.col("Country_code").isNotNull())
