@@ -14,9 +14,9 @@ from panelkit.plans.extracts import (cases_extract, entity_options, rows_to_docu
                                      vaccination_extract)
 from panelkit.plans.feed_operators import (attach_population, bin_label, calendar_parts, convert_codes,
                                            date_bounds, densify_panel, distinct_values, entity_date_grid,
-                                           frame_category_grid, keep_national_level, measure_peak,
+                                           frame_category_grid, keep_national_level, measure_peak, scan_indicator,
                                            null_negatives, pct_growth, resolve_names, rolling_sum,
-                                           series_length, unpivot_years)
+                                           series_length, unpivot_years, warehouse_query)
 from panelkit.plans.facts import cases_fact, policy_fact, vaccination_fact
 from panelkit.plans.models import forecast_weekly_cases, trajectory_clusters
 from panelkit.plans.policy import (lockdown_periods, policy_change_events, policy_days_at_level,
@@ -67,4 +67,5 @@ __all__ = [
     "map_frames_cumulative_cases", "map_frames_cumulative_deaths", "map_frames_new_deaths", "map_frames_new_doses",
     "gdp_growth_vs_burden", "vaccination_coverage_by_region",
     "keep_national_level", "null_negatives", "unpivot_years", "convert_codes", "attach_population", "calendar_parts", "entity_date_grid", "densify_panel", "rolling_sum", "pct_growth", "bin_label", "frame_category_grid", "distinct_values", "date_bounds", "measure_peak", "series_length", "resolve_names",
+    "scan_indicator", "warehouse_query",
 ]

@@ -24,7 +24,10 @@ from panelkit.plans.dimensions import INDICATOR_YEARS, POPULATION_CARRY_YEAR, bu
 from panelkit.plans.extracts import cases_extract_frame
 from panelkit.plans.facts import CASES_ORDER, VACCINATION_START
 from panelkit.schemas import VACCINATION_MEASURES
-from panelkit.sources.feeds import feeds
+from panelkit.plans.common import job_warehouse
+from panelkit.plans.facts import cases_fact_frame
+from panelkit.sources.feeds import feed_path, feeds, read_indicator
+from panelkit.sources.sinks import query_tables
 
 
 def keep_national_level(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,3 +153,23 @@ def resolve_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct codes of the chosen display names in the cases extract."""
     ext = cases_extract_frame(spark, source_dir)
     return ext.where(F.col("Country_name").isin(list(TREND_COUNTRIES))).select("Country_code").distinct()
+
+
+def scan_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed population indicator restricted to its ids and the published years."""
+    return read_indicator(spark, feed_path(source_dir, "population_wide"), INDICATOR_YEARS)
+
+
+def warehouse_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the cases fact, then select the dashboard's columns from it with SQL."""
+    wh = job_warehouse(spark, source_dir, "warehouse_query")
+    stored = wh.replace(cases_fact_frame(spark, source_dir), "cases_fact")
+    return query_tables(spark, WAREHOUSE_EXTRACT_SQL, {"stored_cases_fact": stored})
+
+
+# The dashboard's cases columns, selected from the stored fact.
+WAREHOUSE_EXTRACT_SQL = """
+SELECT Date_reported, Country_code, Country_name, New_cases_per_million, Cumulative_cases_per_million,
+       New_deaths_per_million, Cumulative_deaths_per_million, Weekly_pct_growth_cases, Weekly_pct_growth_deaths
+FROM stored_cases_fact
+"""
