@@ -54,11 +54,17 @@ def _median_and_mad(arrays):
 def median_and_mad(arr: Column) -> Column:
     """Struct of the median and the median absolute deviation of a numeric array.
 
-    Evaluated in Arrow batches. Besides being vectorised, a Python
+    Evaluated in Arrow batches, with the function shipped by value so the
+    workers need only NumPy and pandas. Besides being vectorised, a Python
     evaluation node keeps filters on the result from being pushed down and
     re-evaluated with the statistics inlined.
     """
+    import sys
+
     from pyspark.sql.functions import pandas_udf
 
+    from panelkit.functions.shipping import ship_by_value
+
+    ship_by_value(sys.modules[__name__])
     udf = pandas_udf(_median_and_mad, "baseline double, mad double")
     return udf(arr)

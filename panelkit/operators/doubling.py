@@ -13,12 +13,15 @@ number of days) and runs the search in ``applyInPandas``.
 from __future__ import annotations
 
 import bisect
+import sys
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions.shipping import ship_by_value
+
 
 def doubling_days(days: np.ndarray, values: np.ndarray) -> list:
     """Days since the latest earlier day at or below half the value, per position (None if none).
@@ -41,7 +44,12 @@ def doubling_days(days: np.ndarray, values: np.ndarray) -> list:
 
 
 def add_doubling_days(daily: DataFrame, entity: str, day: str, value: str, output: str = "doubling_days") -> DataFrame:
-    """Add the doubling time to a frame of one row per (entity, day, value)."""
+    """Add the doubling time to a frame of one row per (entity, day, value).
+
+    The search is shipped to the Python workers by value, so they need only
+    NumPy and pandas, not this package.
+    """
+    ship_by_value(sys.modules[__name__])
     schema = f"{entity} string, {day} date, {value} long, {output} int"
 
     def per_entity(pdf: pd.DataFrame) -> pd.DataFrame:
