@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions import bins
-from panelkit.functions.dates import date_spine, date_to_text
+from panelkit.functions.dates import date_to_text
 from panelkit.operators.densify import entity_date_grid
 from panelkit.operators.frames import pad_frames, prefix_frames
 from panelkit.operators.joins import broadcast_if_small
