@@ -141,17 +141,23 @@ def subnational_weekly_doses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_subnational_coverage_check(feed: DataFrame) -> DataFrame:
-    """National daily doses against the sum over the country's regions, per country and day."""
+    """National daily doses against the sum over the country's regions, per country and day.
+
+    Distinct rows are first reduced per (country, day, location), which also
+    makes the count of reporting regions a plain count. Both aggregations
+    combine map-side, and the first is keyed by location, so a country
+    holding many locations is spread over many tasks.
+    """
     rows = _keyed(feed).distinct()
     level = key_level("location_key")
-    rows = rows.select("date", "location_key", DOSES, country_of_key("location_key").alias("country"),
-                       (level == 0).alias("__nat"), (level == 1).alias("__reg"))
-    out = rows.groupBy("country", "date").agg(
-        F.max("__nat").alias("__has_nat"), F.max("__reg").alias("__has_reg"),
-        F.sum(F.when(F.col("__nat"), F.col(DOSES))).alias("national_doses"),
-        F.sum(F.when(F.col("__reg"), F.col(DOSES))).alias("region_doses"),
-        F.countDistinct(F.when(F.col("__reg") & F.col(DOSES).isNotNull(), F.col("location_key")))
-         .alias("regions_reporting"))
+    per_key = (rows.groupBy(country_of_key("location_key").alias("country"), "date", "location_key")
+                   .agg(F.sum(DOSES).alias("__d"), F.first(level).alias("__level")))
+    nat, reg = F.col("__level") == 0, F.col("__level") == 1
+    out = per_key.groupBy("country", "date").agg(
+        F.max(nat).alias("__has_nat"), F.max(reg).alias("__has_reg"),
+        F.sum(F.when(nat, F.col("__d"))).alias("national_doses"),
+        F.sum(F.when(reg, F.col("__d"))).alias("region_doses"),
+        F.count(F.when(reg & F.col("__d").isNotNull(), F.lit(1))).alias("regions_reporting"))
     out = out.where(F.col("__has_nat") & F.col("__has_reg"))
     return out.select("country", "date", "national_doses", "region_doses", "regions_reporting",
                       (F.col("national_doses") - F.col("region_doses")).alias("difference"))
