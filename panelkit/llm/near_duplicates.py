@@ -197,28 +197,50 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     ``kept`` marks the rows that carry it. Texts without words, null ones too,
     have ``n_shingles`` 0 and a component of their own. Rows with equal shingle
     sets form one class and are compared once, so thousands of copies cost as
-    much as one. Rows that repeat a key share its fate; a null key never becomes
-    a ``component_id`` unless its whole group has none, and is then not kept.
+    much as one. Rows that repeat a key share its fate; a null key is a
+    ``component_id`` only where its whole group has no other, and is never kept.
     """
-    texts = docs.select(F.xxhash64(key, text).alias("text_key"), F.col(key).alias("id"),
-                        F.col(text).cast("string").alias("text"))
-    row = texts.schema["id"].dataType.simpleString()
-    sketched = (texts.select(F.struct("id", "text_key").alias("key"), "text").mapInArrow(
-        _sketch(width), f"key struct<id:{row},text_key:bigint>, n_shingles long, class binary, registers binary")
-        .checkpoint())
+    grouped = _grouped(_texts(docs, key, text), width, percent)
+    own = F.col("key.id")
+    return grouped.select(own.alias(key), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least.id")).otherwise(
+        own).alias("component_id")).withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(False)))
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
+                         percent: int = 75) -> DataFrame:
+    """Return ``docs`` with one row of each near-duplicate group, the one with the smallest key.
+
+    Rows without words stay, as they are linked with nothing. Of fully equal rows
+    one stays.
+    """
+    stays = _grouped(_texts(docs, key, text), width, percent).where(
+        "n_shingles = 0 or key.text_key = least.text_key").select(
+        F.col("key.text_key").alias("_text_key"), (F.col("n_shingles") == 0).alias("_bare")).distinct()
+    found = docs.withColumn("_text_key", F.xxhash64(key, text)).join(stays, "_text_key")
+    copy = F.when(F.col("_bare"), F.monotonically_increasing_id())
+    return found.withColumn("_copy", copy).dropDuplicates(["_text_key", "_copy"]).select(*docs.columns)
+
+
+def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return docs.select(F.xxhash64(key, text).alias("text_key"), F.col(key).alias("id"),
+                       F.col(text).cast("string").alias("text"))
+
+
+def _grouped(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``key, n_shingles, least`` per text; ``least`` is the first text of its group, null without words."""
+    keyed = texts.select(F.struct("id", "text_key").alias("key"), "text")
+    row = f"key {keyed.schema['key'].dataType.simpleString()}, n_shingles long, class binary, registers binary"
+    sketched = keyed.mapInArrow(_sketch(width), row).checkpoint()
+    order = F.struct(F.col("key.id").isNull().alias("unnamed"), F.col("key.id").alias("id"),
+                     F.col("key.text_key").alias("text_key"))
     classes = (sketched.where("n_shingles > 0").groupBy("class").agg(
-        F.min("key.id").alias("least_id"), F.min("key.text_key").alias("text_key"),
-        F.max("n_shingles").alias("n"), F.max("registers").alias("registers")).checkpoint())
-    links = _links(classes, texts, width, percent)
-    roots = connected_components(links)
-    groups = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
-        "class", "least_id", F.coalesce("root", "class").alias("root"))
-    least = groups.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    component = groups.join(least, "root").select("class", "component_id")
-    return sketched.join(component, "class", "left").select(
-        F.col("key.id").alias(key), "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("key.id")).alias("component_id")
-    ).withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(False)))
+        F.min(order).alias("least"), F.max("n_shingles").alias("n"), F.max("registers").alias("registers"))
+        .withColumn("text_key", F.col("least.text_key")).checkpoint())
+    roots = connected_components(_links(classes, texts, width, percent)).withColumnRenamed("node", "class")
+    groups = classes.join(roots, "class", "left").select("class", "least", F.coalesce("root", "class").alias("root"))
+    least = groups.groupBy("root").agg(F.min("least").alias("least"))
+    return sketched.select("key", "n_shingles", "class").join(
+        groups.select("class", "root").join(least, "root").select("class", "least"), "class", "left")
 
 
 def _links(classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:

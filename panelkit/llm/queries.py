@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.contamination import find_contamination
 from panelkit.llm.near_duplicates import near_duplicate_groups
 from panelkit.llm.packing import pack_documents
+from panelkit.llm.quality import score_quality, train_quality_model
 from panelkit.llm.repeated_spans import remove_repeated_spans
+from panelkit.llm.toxicity import score_toxicity, train_toxicity_model
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -49,3 +51,28 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def learning_rows(labels: DataFrame) -> DataFrame:
+    """Labels of the four fifths of documents that models may learn from."""
+    return labels.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
+
+
+def held_out() -> Column:
+    return (F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 5 == 0).alias("held_out")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from the labelled documents."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = train_quality_model(docs, learning_rows(read_table(spark, sf_dir, "labels")))
+    return score_quality(docs, model).select("doc_id", held_out(), F.col("quality_score").alias("score"),
+                                             (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned from the labelled documents."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = train_toxicity_model(docs, learning_rows(read_table(spark, sf_dir, "labels")))
+    return score_toxicity(docs, model).select("doc_id", held_out(), F.col("toxicity").alias("score"),
+                                              (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
