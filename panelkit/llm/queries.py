@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.contamination import find_contamination
+from panelkit.llm.licences import find_licences
 from panelkit.llm.near_duplicates import near_duplicate_groups
 from panelkit.llm.packing import pack_documents
 from panelkit.llm.quality import score_quality, train_quality_model
 from panelkit.llm.repeated_spans import remove_repeated_spans
 from panelkit.llm.toxicity import score_toxicity, train_toxicity_model
+from panelkit.llm.vector_search import top_inner_products
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -76,3 +78,19 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = train_toxicity_model(docs, learning_rows(read_table(spark, sf_dir, "labels")))
     return score_toxicity(docs, model).select("doc_id", held_out(), F.col("toxicity").alias("score"),
                                               (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licences named in every document, and where the exact phrases stand."""
+    found = find_licences(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    both = F.array_sort(F.array_union("phrase_labels", "notice_labels"))
+    return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+                        F.get("places", F.lit(0)).cast("long").alias("first_word"),
+                        F.get("places", F.size("places") - 1).cast("long").alias("last_word"),
+                        F.concat_ws(",", "phrase_labels").alias("base_labels"), F.concat_ws(",", both).alias("labels"),
+                        F.when(F.size("places") > 0, 1.0).otherwise(F.col("notice_share")).alias("score"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five vectors with the largest integer inner product for every fiftieth vector."""
+    return top_inner_products(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
