@@ -11,6 +11,7 @@ from panelkit.llm.contamination import find_contamination
 from panelkit.llm.licences import find_licences
 from panelkit.llm.near_duplicates import near_duplicate_groups
 from panelkit.llm.packing import pack_documents
+from panelkit.llm.page_text import extract_page_text
 from panelkit.llm.quality import score_quality, train_quality_model
 from panelkit.llm.repeated_spans import remove_repeated_spans
 from panelkit.llm.toxicity import score_toxicity, train_toxicity_model
@@ -94,3 +95,9 @@ def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five vectors with the largest integer inner product for every fiftieth vector."""
     return top_inner_products(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def main_page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_page_text(read_table(spark, sf_dir, "pages").select("page_id", "url", "html")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
