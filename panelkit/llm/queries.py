@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.contamination import find_contamination
+from panelkit.llm.language_model import score_texts
 from panelkit.llm.licences import find_licences
 from panelkit.llm.near_duplicates import near_duplicate_groups
 from panelkit.llm.packing import pack_documents
@@ -101,3 +102,11 @@ def main_page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every web page."""
     return extract_page_text(read_table(spark, sf_dir, "pages").select("page_id", "url", "html")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document under a model trained on six sevenths of them."""
+    part = F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 7
+    scored = score_texts(read_table(spark, sf_dir, "documents").select("doc_id", "text"), part != 2)
+    return scored.select("doc_id", (part == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score")
