@@ -6,14 +6,16 @@ are alone under a short prefix cannot repeat and leave early; the others are
 split again by their full window. A node of the tree at that depth with two or
 more suffixes below it is a repeat, and all its places are removed.
 
-The short level tests only one prefix in about ten: of the prefixes inside a
-window, the one with the smallest fingerprint. Equal windows choose equal
-prefixes, so no repeat is lost.
+The short level tests one prefix for a run of neighbouring windows: of the
+prefixes inside a window, the one with the smallest fingerprint. Equal windows
+choose equal prefixes, so no repeat is lost. If all runs under a prefix read the
+same, the whole run repeats and its windows need no test of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,109 +23,94 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from panelkit.llm.words import byte_table, span_hashes, text_blocks, window_starts, words_of
+from panelkit.llm.words import Words, byte_table, span_hashes, text_blocks, window_starts, words_of
 
 ROW_KEY = "_text_key"
+#: A run is stored as its first window times this, plus its number of windows.
+RUN_LIMIT = 1 << 16
 
 
-def _sliding(op: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """op over values[i:i + width] for every i that has so many, by doubling."""
-    out, span = values, 1
-    while span * 2 <= width:
-        out = op(out[:-span], out[span:])
-        span *= 2
-    rest = width - span
-    return op(out[:-rest], out[rest:]) if rest else out
+class Runs(NamedTuple):
+    """Neighbouring windows that choose the same prefix."""
 
+    starts: np.ndarray
+    sizes: np.ndarray
+    prefixes: np.ndarray
 
-def _chosen_prefixes(hashes: np.ndarray, bounds: np.ndarray, window: int, short: int):
-    """Windows, the fingerprint each one chooses, and the fingerprint at every position."""
-    starts = window_starts(bounds, window)
+
+def _runs(words: Words, window: int, short: int) -> Runs:
+    starts = window_starts(words.bounds, window)
     if not len(starts):
-        return starts, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    at = np.arange(len(hashes) - short + 1)
-    prefixes = span_hashes(hashes, at, at + short)
-    return starts, _sliding(np.minimum, prefixes, window - short + 1)[starts], prefixes
+        return Runs(starts, starts, np.zeros(0, np.uint64))
+    at = np.arange(len(words.hashes) - short + 1)
+    prefixes = span_hashes(words.hashes, at, at + short)
+    choices = np.lib.stride_tricks.sliding_window_view(prefixes, window - short + 1)
+    chosen = choices.argmin(axis=1)[starts] + starts
+    first = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
+    return Runs(starts[first], np.diff(np.append(first, len(starts))), prefixes[chosen[first]])
 
 
 def _short_level(window: int, short: int):
-    table, choices = byte_table(), window - short + 1
+    table = byte_table()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, texts = batch.column(0).to_numpy(), batch.column(1)
             for a, b in text_blocks(texts):
                 words = words_of(texts[a:b], table)
-                starts, least, prefixes = _chosen_prefixes(words.hashes, words.bounds, window, short)
-                if not len(starts):
-                    continue
-                # A position is chosen if a window that holds it has this fingerprint as its least one.
-                top = np.zeros(len(prefixes) + choices, np.uint64)
-                top[starts + choices - 1] = least
-                chosen = np.flatnonzero(_sliding(np.maximum, top, choices)[:len(prefixes)] == prefixes)
-                row = np.searchsorted(words.bounds, chosen, side="right") - 1
+                runs = _runs(words, window, short)
+                row = np.searchsorted(words.bounds, runs.starts, side="right") - 1
+                whole = span_hashes(words.hashes, runs.starts, runs.starts + runs.sizes + window - 1)
                 yield pa.record_batch([
-                    pa.array(prefixes[chosen].view(np.int64)), pa.array(keys[a:b][row]),
-                    pa.array((chosen - words.bounds[row]).astype(np.int32))], names=["prefix", ROW_KEY, "pos"])
+                    pa.array(runs.prefixes.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(keys[a:b][row]),
+                    pa.array((runs.starts - words.bounds[row]) * RUN_LIMIT + runs.sizes)],
+                    names=["prefix", "whole", ROW_KEY, "run"])
 
     return run
 
 
-def _full_level(window: int, short: int):
+def _windows(bounds: np.ndarray, runs: pa.ListArray) -> np.ndarray:
+    """Word numbers in the block of all windows of the given runs."""
+    packed = runs.flatten().to_numpy()
+    first = np.repeat(bounds[:-1], np.diff(runs.offsets.to_numpy())) + packed // RUN_LIMIT
+    sizes = packed % RUN_LIMIT
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _full_level(window: int):
     table = byte_table()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, texts, places = (batch.column(batch.schema.get_field_index(c)) for c in (ROW_KEY, "text", "places"))
+            keys, texts, mixed = (batch.column(batch.schema.get_field_index(c)) for c in (ROW_KEY, "text", "mixed"))
             keys = keys.to_numpy()
             for a, b in text_blocks(texts):
                 words = words_of(texts[a:b], table)
-                starts, least, prefixes = _chosen_prefixes(words.hashes, words.bounds, window, short)
-                if not len(starts):
-                    continue
-                part = places[a:b]
-                counts = np.diff(part.offsets.to_numpy())
-                shared = np.repeat(words.bounds[:-1], counts) + part.flatten().to_numpy()
-                starts = starts[np.isin(least, prefixes[shared])]
+                starts = _windows(words.bounds, mixed[a:b])
                 row = np.searchsorted(words.bounds, starts, side="right") - 1
                 yield pa.record_batch([
                     pa.array(span_hashes(words.hashes, starts, starts + window).view(np.int64)),
-                    pa.array(keys[a:b][row]), pa.array((starts - words.bounds[row]).astype(np.int32))],
-                    names=["prefix", ROW_KEY, "pos"])
+                    pa.array(keys[a:b][row]), pa.array((starts - words.bounds[row]) * RUN_LIMIT + 1)],
+                    names=["prefix", ROW_KEY, "run"])
 
     return run
 
 
-def _shared_places(suffixes: DataFrame) -> DataFrame:
-    """Per text, the positions whose prefix occurs at least twice in the corpus.
-
-    Counting combines on the map side first; a prefix that a third of all texts
-    share is then one row of the smaller join side, and adaptive execution can
-    split the larger side.
-    """
-    shared = suffixes.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
-    return (suffixes.join(shared.hint("merge"), "prefix").groupBy(ROW_KEY)
-            .agg(F.collect_list("pos").alias("places")))
-
-
 def _cut(window: int):
     table = byte_table()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, places = batch.column(batch.schema.get_field_index("text")), batch.column(
-                batch.schema.get_field_index("places"))
+            texts, whole, single = (batch.column(batch.schema.get_field_index(c)) for c in ("text", "whole", "single"))
             out, totals, removed = [], [], []
             for a, b in text_blocks(texts):
                 words = words_of(texts[a:b], table)
                 counts = np.diff(words.bounds)
                 totals.append(counts)
-                part = places[a:b]
-                lengths = np.diff(part.offsets.to_numpy())
-                starts = np.repeat(words.bounds[:-1], lengths) + part.flatten().to_numpy()
+                starts = np.concatenate([_windows(words.bounds, whole[a:b]), _windows(words.bounds, single[a:b])])
                 edge = np.zeros(len(words.hashes) + 1, np.int64)
-                np.add.at(edge, starts, 1)
-                np.add.at(edge, starts + window, -1)
+                edge[:] = np.bincount(starts, minlength=len(edge))
+                edge -= np.bincount(starts + window, minlength=len(edge))
                 hit = np.cumsum(edge[:-1]) > 0
                 below = np.concatenate([[0], np.cumsum(hit)])
                 gone = below[words.bounds[1:]] - below[words.bounds[:-1]]
@@ -154,7 +141,7 @@ def _without(text: str, words, hit: np.ndarray, first: int, last: int) -> str:
     return b"".join(raw[begins[a]:ends[b - 1]] for a, b in zip(edges[::2], edges[1::2])).decode()
 
 
-def remove_repeated_spans(docs: DataFrame, text: str = "text", window: int = 35, short: int = 18) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, text: str = "text", window: int = 35, short: int = 12) -> DataFrame:
     """Cut every word that lies in a run of ``window`` words occurring elsewhere in the corpus.
 
     Returns ``docs`` with its text column cut, and two more columns:
@@ -163,18 +150,29 @@ def remove_repeated_spans(docs: DataFrame, text: str = "text", window: int = 35,
     runs of characters other than ASCII white space. A null text has no words
     and stays null; a text of fewer than ``window`` words is never changed; a row
     that occurs twice counts as two texts. Columns named ``total_words``,
-    ``removed_words``, ``places`` or ``_text_key`` in the input are dropped.
+    ``removed_words`` or ``_text_key`` in the input are dropped.
     """
-    rest = [c for c in docs.columns if c not in (text, "total_words", "removed_words", "places", ROW_KEY)]
+    rest = [c for c in docs.columns if c not in (text, "total_words", "removed_words", ROW_KEY)]
     packed = docs.select(F.xxhash64(text, *rest).alias(ROW_KEY), F.struct(*rest).alias("rest"),
                          F.col(text).cast("string").alias("text"))
-    suffix_row = f"prefix long, {ROW_KEY} long, pos int"
-    short_places = _shared_places(packed.select(ROW_KEY, "text").mapInArrow(_short_level(window, short), suffix_row))
-    candidates = packed.join(short_places.hint("merge"), ROW_KEY).select(ROW_KEY, "text", "places")
-    full_places = _shared_places(candidates.mapInArrow(_full_level(window, short), suffix_row))
-    marked = packed.join(full_places.hint("merge"), ROW_KEY, "left").select(
-        "rest", "text", F.coalesce("places", F.array().cast("array<int>")).alias("places"))
-    fields = marked.drop("places").schema.add("total_words", LongType()).add("removed_words", LongType())
+    runs = packed.select(ROW_KEY, "text").mapInArrow(_short_level(window, short),
+                                                     f"prefix long, whole long, {ROW_KEY} long, run long")
+    # Counts combine on the map side first. A prefix that a third of all texts share is then one row of the
+    # smaller join side, and adaptive execution can split the larger side.
+    shared = runs.groupBy("prefix").agg(F.count("*").alias("n"), (F.min("whole") == F.max("whole")).alias("alike")).where(
+        "n > 1").select("prefix", "alike")
+    places = runs.drop("whole").join(shared.hint("merge"), "prefix").groupBy(ROW_KEY).agg(
+        F.collect_list(F.when(F.col("alike"), F.col("run"))).alias("whole"),
+        F.collect_list(F.when(~F.col("alike"), F.col("run"))).alias("mixed")).checkpoint()
+    windows = packed.join(places.select(ROW_KEY, "mixed").where("size(mixed) > 0").hint("merge"), ROW_KEY).mapInArrow(
+        _full_level(window), f"prefix long, {ROW_KEY} long, run long")
+    repeated = windows.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
+    single = windows.join(repeated.hint("merge"), "prefix").groupBy(ROW_KEY).agg(F.collect_list("run").alias("single"))
+    none = F.array().cast("array<bigint>")
+    marked = packed.join(places.select(ROW_KEY, "whole").hint("merge"), ROW_KEY, "left").join(
+        single.hint("merge"), ROW_KEY, "left").select(
+        "rest", "text", F.coalesce("whole", none).alias("whole"), F.coalesce("single", none).alias("single"))
+    fields = marked.select("rest", "text").schema.add("total_words", LongType()).add("removed_words", LongType())
     done = marked.mapInArrow(_cut(window), fields)
     kept = [F.col("text").alias(text) if c == text else F.col("rest")[c].alias(c)
             for c in docs.columns if c == text or c in rest]
