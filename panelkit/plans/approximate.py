@@ -15,7 +15,7 @@ from panelkit.sources.feeds import feeds
 
 DOSES = "new_vaccine_doses_administered"
 # Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.02
+DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Share above which a location is reported as heavy, midway between the

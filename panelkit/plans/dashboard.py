@@ -15,7 +15,6 @@ from panelkit.functions import bins
 from panelkit.functions.dates import date_to_text
 from panelkit.operators.densify import entity_date_grid
 from panelkit.operators.frames import pad_frames, prefix_frames
-from panelkit.operators.joins import broadcast_if_small
 from panelkit.operators.windows import interpolate_linear
 from panelkit.plans.extracts import cases_extract_frame, vaccination_extract_frame
 from panelkit.sources.feeds import feeds
@@ -103,8 +102,7 @@ def build_trend_series(extract: DataFrame, names, measure: str = TREND_MEASURE,
     cover every row of the chosen countries. Counts and bounds are scalar
     subqueries, so they reach every row without a join.
     """
-    chosen = broadcast_if_small(extract.where(F.col(name).isin(list(names)) & F.col(entity).isNotNull())
-                                .select(entity).distinct())
+    chosen = extract.where(F.col(name).isin(list(names)) & F.col(entity).isNotNull()).select(entity).distinct()
     rows = extract.join(chosen, entity, "left_semi").select(entity, name, day, F.col(measure).alias("value"))
     frames = extract.agg(F.count_if(F.col(entity) == F.lit(anchor)).cast("long")).scalar()
     bounds = rows.agg(F.struct(F.max("value").alias("y"), F.min(day).alias("lo"), F.max(day).alias("hi"))).scalar()

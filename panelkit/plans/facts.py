@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from panelkit.functions.dates import as_date, parse_yyyymmdd
 from panelkit.operators.clean import keep_national_level, null_negatives, select_leading
 from panelkit.operators.densify import densify_panel
-from panelkit.operators.joins import broadcast_if_small
 from panelkit.operators.lookups import add_per_capita, attach_population, code_lookup, convert_codes
 from panelkit.operators.windows import pct_growth, rolling_sum
 from panelkit.plans.common import job_warehouse
@@ -68,7 +67,7 @@ def build_cases_fact(who_daily: DataFrame, country_codes: DataFrame, population:
     df = pct_growth(df, "Country_code", CASES_ORDER,
                     {"Weekly_pct_growth_cases": "Weekly_cases",
                      "Weekly_pct_growth_deaths": "Weekly_deaths"}, periods)
-    df = convert_codes(df, "Country_code", code_lookup(country_codes), drop=("Country",), bound_by=country_codes)
+    df = convert_codes(df, "Country_code", code_lookup(country_codes), drop=("Country",))
     df = attach_population(df, "Country_code", "Date_reported", population, last_year=POPULATION_CARRY_YEAR)
     df = add_per_capita(df, {f"{c}_per_million": c for c in (
         "New_cases", "New_deaths", "Cumulative_cases", "Cumulative_deaths", "Weekly_cases", "Weekly_deaths")},
@@ -78,8 +77,7 @@ def build_cases_fact(who_daily: DataFrame, country_codes: DataFrame, population:
 
 def build_vaccination_fact(vaccination_daily: DataFrame, country_codes: DataFrame, population: DataFrame,
                            start: str = VACCINATION_START, periods: int = WEEK,
-                           only_keys: DataFrame | None = None,
-                           only_keys_bound: DataFrame | None = None) -> DataFrame:
+                           only_keys: DataFrame | None = None) -> DataFrame:
     """National daily vaccinations on a dense daily grid with weekly sums, growth and rates.
 
     Keeps the first eight feed columns and national keys, fills every key
@@ -94,7 +92,7 @@ def build_vaccination_fact(vaccination_daily: DataFrame, country_codes: DataFram
     end = None
     if only_keys is not None:
         end = df.agg(F.max("date")).scalar()
-        df = df.join(broadcast_if_small(only_keys, bound_by=only_keys_bound), "location_key", "left_semi")
+        df = df.join(only_keys, "location_key", "left_semi")
     df = densify_panel(df, "location_key", "date", start, end)
     new_cols = [f"new_{m}" for m in VACCINATION_MEASURES]
     df = null_negatives(df, new_cols)
@@ -102,7 +100,7 @@ def build_vaccination_fact(vaccination_daily: DataFrame, country_codes: DataFram
                      {f"Weekly_{m}": f"new_{m}" for m in VACCINATION_MEASURES}, periods)
     df = pct_growth(df, "location_key", VACCINATION_ORDER,
                     {f"Weekly_pct_growth_{m}": f"Weekly_{m}" for m in VACCINATION_MEASURES}, periods)
-    df = convert_codes(df, "location_key", code_lookup(country_codes), bound_by=country_codes)
+    df = convert_codes(df, "location_key", code_lookup(country_codes))
     df = attach_population(df, "Country_code", "date", population, last_year=POPULATION_CARRY_YEAR)
     rates = {f"new_{m}_per_hundred": f"new_{m}" for m in VACCINATION_MEASURES}
     rates.update({f"Weekly_{m}_per_hundred": f"Weekly_{m}" for m in VACCINATION_MEASURES})
@@ -139,7 +137,7 @@ def cases_fact_frame(spark: SparkSession, source_dir: str, alpha3=None, names=No
     who = f.who_daily
     if alpha3 is not None or names is not None:
         keep = source_codes_of(f.country_codes, alpha3 or (), names or ()).withColumnRenamed("code", "Country_code")
-        who = who.join(broadcast_if_small(keep, bound_by=f.country_codes), "Country_code", "left_semi")
+        who = who.join(keep, "Country_code", "left_semi")
     return build_cases_fact(who, f.country_codes, build_population_dim(f.population_wide))
 
 
@@ -150,7 +148,7 @@ def vaccination_fact_frame(spark: SparkSession, source_dir: str, alpha3=None) ->
     if alpha3 is not None:
         only = source_codes_of(f.country_codes, alpha3).withColumnRenamed("code", "location_key")
     return build_vaccination_fact(f.vaccination_daily, f.country_codes, build_population_dim(f.population_wide),
-                                  only_keys=only, only_keys_bound=f.country_codes)
+                                  only_keys=only)
 
 
 def policy_fact_frame(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def unpivot_years(spark: SparkSession, source_dir: str) -> DataFrame:
 def convert_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Case reports with the alpha-2 code replaced by alpha-3 code and canonical name."""
     f = feeds(spark, source_dir)
-    return converted(f.who_daily, "Country_code", code_lookup(f.country_codes), bound_by=f.country_codes)
+    return converted(f.who_daily, "Country_code", code_lookup(f.country_codes))
 
 
 def attach_population(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.dates import parse_yyyymmdd, week_start
-from panelkit.operators.joins import broadcast_if_small
 from panelkit.operators.periods import consecutive_runs
 from panelkit.operators.windows import previous_reported
 from panelkit.plans.facts import cases_fact_frame, vaccination_fact_frame
@@ -141,8 +140,8 @@ def vaccination_case_correlation(spark: SparkSession, source_dir: str) -> DataFr
 def build_stringency_by_region_daily(policy: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Unweighted mean national stringency over the countries of each region, per day."""
     s = national_stringency(policy)
-    regions = broadcast_if_small(country_codes.select(
-        F.col("alpha_3").alias("__a3"), F.when(F.col("region") != "", F.col("region")).alias("region")))
+    regions = country_codes.select(
+        F.col("alpha_3").alias("__a3"), F.when(F.col("region") != "", F.col("region")).alias("region"))
     out = s.join(regions, F.col("Country_code") == F.col("__a3"), "left")
     return (out.groupBy("region", F.col("day").alias("Date"))
                .agg(F.count(F.lit(1)).alias("countries"), F.avg("s").alias("avg_stringency")))

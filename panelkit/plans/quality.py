@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.codes import country_of_key
 from panelkit.operators import quality as q
-from panelkit.operators.joins import broadcast_if_small
 from panelkit.operators.windows import previous_reported
 from panelkit.plans.common import job_warehouse
 from panelkit.plans.facts import cases_fact_frame, policy_fact_frame, vaccination_fact_frame
@@ -68,8 +67,7 @@ def build_case_report_flags(who_daily: DataFrame, country_codes: DataFrame) -> D
     included); ``cumulative_fall`` (a cumulative value below the code's
     previous report). All per-code windows share one shuffle.
     """
-    known = broadcast_if_small(country_codes.select(F.col("alpha_2").alias("__known")).distinct(),
-                               bound_by=country_codes)
+    known = country_codes.select(F.col("alpha_2").alias("__known")).distinct()
     df = who_daily.join(known, F.col("Country_code") == F.col("__known"), "left")
     same_key = Window.partitionBy("Country_code").orderBy("Date_reported").rangeBetween(0, 0)
     df = df.withColumn("__key_rows", F.count(F.lit(1)).over(same_key))
@@ -116,7 +114,7 @@ def unmatched_country_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = []
     for source, codes, column in used:
         counted = codes.where(F.col("code").isNotNull()).groupBy("code").agg(F.count(F.lit(1)).alias("rows"))
-        known = broadcast_if_small(cc.select(F.col(column).alias("code")).distinct(), bound_by=cc)
+        known = cc.select(F.col(column).alias("code")).distinct()
         parts.append(counted.join(known, "code", "left_anti").select(F.lit(source).alias("source"), "code",
                                                                      F.col("rows").cast("long")))
     return reduce(DataFrame.unionAll, parts)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.dates import week_start
 from panelkit.functions.numeric import per_capita
-from panelkit.operators.joins import broadcast_if_small
 from panelkit.plans.dimensions import build_location_dim, build_population_dim, build_time_dim, calendar_length
 from panelkit.plans.facts import cases_fact_frame, policy_fact_frame, vaccination_fact_frame
 from panelkit.sources.feeds import feeds
@@ -29,9 +28,8 @@ def build_star_join(spark: SparkSession, cases: DataFrame, vaccinations: DataFra
                             "new_vaccine_doses_administered", "cumulative_vaccine_doses_administered_per_hundred")
     p = policy.where(F.col("Jurisdiction") == "NAT_TOTAL").select(
         F.col("CountryCode").alias("__p_code"), F.col("Date").alias("__p_date"), "StringencyIndex_Average")
-    loc = broadcast_if_small(location.select(F.col("alpha_3").alias("__l_code"), "region", "sub_region"))
-    cal = broadcast_if_small(time_dim.select(F.col("Date").alias("__t_date"), "Week", "Month", "Year"),
-                             rows=calendar_days)
+    loc = location.select(F.col("alpha_3").alias("__l_code"), "region", "sub_region")
+    cal = time_dim.select(F.col("Date").alias("__t_date"), "Week", "Month", "Year")
     out = (c.join(v, (F.col("Country_code") == F.col("__v_code")) & (F.col("Date_reported") == F.col("__v_date")), "left")
             .join(p, (F.col("Country_code") == F.col("__p_code")) & (F.col("Date_reported") == F.col("__p_date")), "left")
             .join(loc, F.col("Country_code") == F.col("__l_code"), "left")
@@ -59,7 +57,7 @@ def build_geo_period_rollup(fact: DataFrame, code: str, day: str, measure: str,
     aggregation sums countries into places. Countries without a place form
     the null place.
     """
-    loc = broadcast_if_small(location.select(F.col("alpha_3").alias("__code"), F.col(geo).alias("__geo")))
+    loc = location.select(F.col("alpha_3").alias("__code"), F.col(geo).alias("__geo"))
     base = (fact.where(F.col(code).isNotNull())
                 .select(F.col(code).alias("__c"), F.year(day).alias("year"), F.month(day).alias("month"), measure)
                 .join(loc, F.col("__c") == F.col("__code"), "left"))
@@ -67,8 +65,8 @@ def build_geo_period_rollup(fact: DataFrame, code: str, day: str, measure: str,
                                      "__geo", "year", "month", "__c")
                        .agg(F.sum(measure).alias("__total"), F.grouping_id().alias("__gid")))
     per_country = per_country.withColumn("level", F.when(F.col("__gid") == 0, F.lit("month")).otherwise(F.lit("year")))
-    pop = broadcast_if_small(population.select(F.col("Country").alias("__pc"), F.col("Year").alias("__py"),
-                                               F.col("population").alias("__pop")))
+    pop = population.select(F.col("Country").alias("__pc"), F.col("Year").alias("__py"),
+                                               F.col("population").alias("__pop"))
     per_country = per_country.join(pop, (F.col("__c") == F.col("__pc")) & (F.col("year") == F.col("__py")), "left")
     out = (per_country.groupBy("level", F.col("__geo").alias(geo), "year", "month")
                       .agg(F.sum("__total").cast("long").alias("total"),
@@ -98,17 +96,18 @@ def vaccination_rollup_subregion_month(spark: SparkSession, source_dir: str) ->
 def build_gdp_growth_vs_burden(cases_fact: DataFrame, gdp_growth: DataFrame, population: DataFrame) -> DataFrame:
     """Per country and year: GDP growth beside cases and deaths per million of that year.
 
-    Daily counts of the cases fact are summed per country (alpha-3) and
+    Daily counts of the cases fact, repeated reports once, are summed per country (alpha-3) and
     calendar year and divided by that year's population; countries or
     years without a GDP figure keep a null growth.
     """
-    yearly = (cases_fact.where(F.col("Country_code").isNotNull())
-                        .groupBy("Country_code", F.year("Date_reported").alias("Year"))
+    reports = cases_fact.where(F.col("Country_code").isNotNull()).select(
+        "Country_code", "Date_reported", "New_cases", "Cumulative_cases", "New_deaths", "Cumulative_deaths").distinct()
+    yearly = (reports.groupBy("Country_code", F.year("Date_reported").alias("Year"))
                         .agg(F.sum("New_cases").alias("cases"), F.sum("New_deaths").alias("deaths")))
-    gdp = broadcast_if_small(gdp_growth.select(F.col("Country").alias("__g"), F.col("Year").alias("__gy"),
-                                               "gdp_growth"))
-    pop = broadcast_if_small(population.select(F.col("Country").alias("__p"), F.col("Year").alias("__py"),
-                                               "population"))
+    gdp = gdp_growth.select(F.col("Country").alias("__g"), F.col("Year").alias("__gy"),
+                                               "gdp_growth")
+    pop = population.select(F.col("Country").alias("__p"), F.col("Year").alias("__py"),
+                                               "population")
     out = (yearly.join(gdp, (F.col("Country_code") == F.col("__g")) & (F.col("Year") == F.col("__gy")), "left")
                  .join(pop, (F.col("Country_code") == F.col("__p")) & (F.col("Year") == F.col("__py")), "left"))
     return out.select("Country_code", F.col("Year").cast("int"), "gdp_growth", "cases", "deaths", "population",
@@ -128,22 +127,27 @@ def build_vaccination_coverage_by_region(vaccination_fact: DataFrame, location:
                                          population: DataFrame) -> DataFrame:
     """Persons vaccinated per hundred per region and week.
 
-    Each country contributes its cumulative persons vaccinated on its latest
-    day of the week with a value (the largest if several rows); the region's
-    coverage is the sum over reporting countries divided by their summed
-    population of the week's year. Countries without a region form the null
-    region.
+    A country contributes its cumulative persons vaccinated on its latest day
+    with a value up to the end of the week (the largest if several rows), so one
+    that stops reporting keeps its last value. The region's coverage is the sum
+    over its countries divided by their summed population of the week's year.
+    Countries without a positive population that year are left out of both sums.
+    Countries without a region form the null region.
     """
     rows = vaccination_fact.where(F.col("Country_code").isNotNull()
                                   & F.col("cumulative_persons_vaccinated").isNotNull())
     latest = F.max(F.struct(F.col("date").alias("d"), F.col("cumulative_persons_vaccinated").alias("v")))
-    weekly = (rows.groupBy("Country_code", week_start("date").alias("week_start")).agg(latest.alias("__l"))
-                  .select("Country_code", "week_start", F.col("__l.v").alias("persons")))
-    loc = broadcast_if_small(location.select(F.col("alpha_3").alias("__code"), "region"))
-    pop = broadcast_if_small(population.select(F.col("Country").alias("__p"), F.col("Year").alias("__py"),
-                                               F.col("population").alias("__pop")))
-    out = (weekly.join(loc, F.col("Country_code") == F.col("__code"), "left")
-                 .join(pop, (F.col("Country_code") == F.col("__p")) & (F.year("week_start") == F.col("__py")), "left"))
+    weekly = (rows.groupBy("Country_code", week_start("date").alias("first_week")).agg(latest.alias("__l"))
+                  .select("Country_code", "first_week", F.col("__l.v").alias("persons")))
+    end = rows.agg(week_start(F.max("date"))).scalar()
+    until = F.coalesce(F.date_sub(F.lead("first_week").over(Window.partitionBy("Country_code").orderBy("first_week")), 7), end)
+    weekly = weekly.withColumn("__until", until).select("Country_code", "persons", F.explode(
+        F.sequence("first_week", "__until", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    loc = location.select(F.col("alpha_3").alias("__code"), "region")
+    pop = population.where(F.col("population") > 0).select(F.col("Country").alias("__p"), F.col("Year").alias("__py"),
+                                                           F.col("population").alias("__pop"))
+    out = (weekly.join(pop, (F.col("Country_code") == F.col("__p")) & (F.year("week_start") == F.col("__py")))
+                 .join(loc, F.col("Country_code") == F.col("__code"), "left"))
     grouped = out.groupBy("region", "week_start").agg(F.count(F.lit(1)).alias("countries"),
                                                       F.sum("persons").alias("persons"),
                                                       F.sum("__pop").alias("population"))

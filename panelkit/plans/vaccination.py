@@ -9,7 +9,6 @@ from panelkit.functions.codes import country_of_key, key_level, parent_key
 from panelkit.functions.dates import week_start
 from panelkit.operators.clean import null_negatives
 from panelkit.operators.densify import densify_panel
-from panelkit.operators.joins import broadcast_if_small
 from panelkit.operators.ranking import top_k_per_group
 from panelkit.operators.windows import interpolate_linear, pct_growth, rolling_sum
 from panelkit.plans.common import job_warehouse
@@ -105,8 +104,7 @@ def build_location_hierarchy(feed: DataFrame, country_codes: DataFrame) -> DataF
     per_key = (per_day.groupBy("location_key")
                       .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
                            F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("days")))
-    known = broadcast_if_small(country_codes.select(F.col("alpha_2").alias("__a2")).distinct(),
-                               bound_by=country_codes)
+    known = country_codes.select(F.col("alpha_2").alias("__a2")).distinct()
     out = (per_key.withColumn("country", country_of_key("location_key"))
                   .join(known, F.col("country") == F.col("__a2"), "left"))
     return out.select("location_key", "country", key_level("location_key").alias("level"),

@@ -50,3 +50,12 @@ def test_heavy_locations_shares(spark, scale):
     got = {r.location_key: r.share for r in approximate.approx_heavy_locations(spark, src).collect()}
     assert {k for k, s in exact.items() if s >= 0.01} <= set(got)
     assert all(exact[k] >= 0.005 and abs(s - exact[k]) <= 0.001 for k, s in got.items())
+
+
+def test_distinct_counts_hold_in_large_groups(spark):
+    groups, size = 200, 13_000
+    feed = spark.range(groups * size).selectExpr(
+        f"concat('C', cast(id div {size} as string), '_R', cast(id as string)) as location_key", "date'2021-01-01' as date")
+    got = approximate.build_approx_distinct_locations(feed).collect()
+    assert len(got) == groups
+    assert all(abs(r.locations - size) <= 0.05 * size + 1 for r in got)

@@ -213,3 +213,30 @@ def test_cases_fact_plan_has_one_series_shuffle_and_no_python(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.count("hashpartitioning(Country_code") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_null_codes_match_only_on_request(spark):
+    from panelkit.operators.lookups import code_lookup, convert_codes
+
+    countries = spark.createDataFrame([("AA", "AAA", "Aland"), (None, "ZZZ", "Unnamed")],
+                                      "alpha_2 string, alpha_3 string, name string")
+    rows = spark.createDataFrame([("AA", 1), (None, 2)], "code string, v int")
+    plain = {r.v: r.Country_code for r in convert_codes(rows, "code", code_lookup(countries)).collect()}
+    safe = {r.v: r.Country_code for r in convert_codes(rows, "code", code_lookup(countries, keep_null=True),
+                                                       null_safe=True).collect()}
+    assert plain == {1: "AAA", 2: None}
+    assert safe == {1: "AAA", 2: "ZZZ"}
+
+
+def test_regional_coverage_carries_silent_countries_and_skips_unknown_populations(spark):
+    from panelkit.plans.star import build_vaccination_coverage_by_region
+
+    fact = spark.createDataFrame([("AAA", "2021-01-04", 10), ("BBB", "2021-01-04", 40), ("AAA", "2021-01-18", 30),
+                                  ("CCC", "2021-01-18", 1000)], "Country_code string, d string, cumulative_persons_vaccinated long")
+    fact = fact.withColumn("date", fact.d.cast("date"))
+    location = spark.createDataFrame([("AAA", "East"), ("BBB", "East"), ("CCC", "East")], "alpha_3 string, region string")
+    population = spark.createDataFrame([("AAA", 2021, 100.0), ("BBB", 2021, 100.0)],
+                                       "Country string, Year int, population double")
+    got = {str(r.week_start): (r.countries, r.persons_per_hundred)
+           for r in build_vaccination_coverage_by_region(fact, location, population).collect()}
+    assert got == {"2021-01-04": (2, 25.0), "2021-01-11": (2, 25.0), "2021-01-18": (2, 35.0)}
