@@ -9,6 +9,7 @@ none has room for a whole piece, it is cut, so sequences end up full.
 from __future__ import annotations
 
 import heapq
+import struct
 import sys
 from collections.abc import Iterator
 from types import ModuleType
@@ -26,6 +27,11 @@ BLOCK_TOKENS = 2 << 20
 #: Words whose ids a worker process remembers.
 REMEMBERED_WORDS = 1_000_000
 _PUNCTUATION = b".,;:!?%&#$*|()-"
+#: Letters before this one have no combining forms and lower-case one by one.
+LATIN_END = "\u0250"
+#: Byte-level models write a byte that is no visible Latin-1 character as the next free character from U+0100.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 
 
 class WordIds(dict):
@@ -39,17 +45,27 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.encode = Tokenizer.from_file(path).encode
+        tokenizer = Tokenizer.from_file(path)
+        self.encode, self.merge = tokenizer.encode, tokenizer.model.tokenize
 
     def ids(self, word: bytes) -> bytes:
-        return np.array(self.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        text = word.decode()
+        if text.isalpha() and max(text) < LATIN_END:
+            # One run of Latin letters is one unit for the model, so the steps before it can be left out.
+            units = text.lower().encode().decode("latin-1").translate(BYTE_SIGNS)
+            found = [token.id for token in self.merge(units)]
+        else:
+            found = self.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(found)}I", *found)
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         stem = word.rstrip(_PUNCTUATION)
         # Letters and the punctuation after them are separate tokens in any case.
-        if stem and len(stem) < len(word) and stem.decode().isalpha():
+        if word.isalpha() and not word.islower():
+            found = self[word.lower()]
+        elif stem and len(stem) < len(word) and stem.decode().isalpha():
             found = self[stem] + self[word[len(stem):]]
         else:
             found = self.ids(word)
