@@ -18,7 +18,7 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 #: Elements that never hold main text.
 DROPPED = frozenset("head title script style noscript template nav header footer aside form button select textarea "
@@ -116,7 +116,7 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return out
 
 
-LINES = StructType.fromDDL("lines array<struct<inside:boolean,line:string>>")
+LINES = StructType().add("lines", ArrayType(StructType().add("inside", "boolean").add("line", "string")))
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
