@@ -6,34 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def sorted_doubles(arr: Column) -> Column:
-    """The array's values as doubles, ascending."""
-    return F.array_sort(F.transform(arr, lambda v: v.cast("double")))
-
-
-def sorted_median(s: Column) -> Column:
-    """Median of an ascending array; the mean of the middle two for an even count, null if empty."""
-    n = F.size(s)
-    lower = F.element_at(s, F.floor((n + 1) / 2).cast("int"))
-    upper = F.element_at(s, F.floor(n / 2).cast("int") + 1)
-    return F.when(n > 0, F.when(n % 2 == 1, lower).otherwise((lower + upper) / 2))
-
-
-def array_median(arr: Column) -> Column:
-    """Median of a numeric array (see :func:`sorted_median`)."""
-    return sorted_median(sorted_doubles(arr))
-
-
-def abs_deviations(s: Column, center: Column) -> Column:
-    """``|v - center|`` for every value, ascending.
-
-    The center is paired with each value by ``array_repeat`` rather than
-    referenced inside the lambda, so the optimizer cannot inline its
-    expression into the per-element function when filters are pushed down.
-    """
-    return F.array_sort(F.zip_with(s, F.array_repeat(center, F.size(s)), lambda v, c: F.abs(v - c)))
-
-
 def _median_and_mad(arrays):
     import numpy as np
     import pandas as pd

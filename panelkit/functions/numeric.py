@@ -27,12 +27,6 @@ def round3(x) -> Column:
     return round_half_even(x, 3)
 
 
-def null_infinities(x) -> Column:
-    """Replace NaN and plus or minus infinity by null."""
-    c = _col(x)
-    return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
-
-
 def safe_ratio(numerator, denominator) -> Column:
     """``numerator / denominator`` as a double, null when the denominator is null or 0."""
     n, d = _col(numerator), _col(denominator)

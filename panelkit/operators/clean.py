@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +15,6 @@ def select_leading(df: DataFrame, n: int) -> DataFrame:
     return df.select(*df.columns[:n])
 
 
-def drop_rename(df: DataFrame, drop: Iterable[str] = (), rename: Mapping[str, str] | None = None) -> DataFrame:
-    """Drop columns, then rename others (``old -> new``)."""
-    out = df.drop(*drop)
-    return out.withColumnsRenamed(dict(rename)) if rename else out
-
-
-def drop_null_keys(df: DataFrame, key: str) -> DataFrame:
-    """Remove rows whose key is null."""
-    return df.where(F.col(key).isNotNull())
-
-
 def keep_national_level(df: DataFrame, key: str) -> DataFrame:
     """Keep rows whose location key is non-null and names a whole country (no ``_``).
 

@@ -46,12 +46,3 @@ def densify_panel(df: DataFrame, entity: str, day: str, start, end: Column | Non
     same_day = Window.partitionBy(entity).orderBy(day).rangeBetween(0, 0)
     both = both.withColumn("__day_has_data", F.max("__is_data").over(same_day))
     return both.where(F.col("__is_data") | ~F.col("__day_has_data")).drop("__is_data", "__day_has_data")
-
-
-def reindex_to_range(df: DataFrame, entity: str, day: str, entities: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Chosen entities on every day from ``start`` to ``end``, with their matching rows.
-
-    Days without a row get one row of nulls; repeated rows stay repeated.
-    """
-    grid = entity_date_grid(entities, entity, day, start, end)
-    return grid.join(df, [entity, day], "left")

@@ -105,11 +105,6 @@ def interpolate_linear(df: DataFrame, entity, order, column: str, output: str) -
     return df.withColumn(output, filled).drop(pos, "__prev", "__next")
 
 
-def position_in_series(df: DataFrame, entity, order, output: str = "position") -> DataFrame:
-    """1-based row position within each entity's series (ties in any order)."""
-    return df.withColumn(output, F.row_number().over(series_window(entity, order)).cast("long"))
-
-
 def previous_reported(df: DataFrame, entity, order_day: str, value, output=None) -> DataFrame:
     """Value on the latest earlier day of the same entity that has one.
 

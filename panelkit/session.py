@@ -72,8 +72,3 @@ def source_tag(source_dir: str) -> str:
 def job_output_dir(spark: SparkSession, source_dir: str, job: str) -> str:
     """Output folder of one job run over one input folder, under the warehouse."""
     return "/".join([warehouse_root(spark).rstrip("/"), "panelkit", source_tag(source_dir), job])
-
-
-def job_work_dir(spark: SparkSession, source_dir: str, job: str) -> str:
-    """Shared working folder (stream checkpoints, logs) of one job."""
-    return "/".join([shared_work_root(spark).rstrip("/"), "panelkit", source_tag(source_dir), job])

@@ -31,11 +31,6 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
-def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
-    """Replace a table in a JDBC database (the driver jar must be on the classpath)."""
-    df.write.jdbc(url, table, mode="overwrite", properties=properties or {})
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace a CSV folder with a header; days as ``yyyy-MM-dd``, nulls as empty fields."""
     (df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")
@@ -49,11 +44,6 @@ def to_documents(df: DataFrame, doc: str = "doc") -> DataFrame:
                                                        "dateFormat": "yyyy-MM-dd"}).alias(doc))
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """Replace a JSON-lines folder holding one text line per row of a one-column frame."""
-    df.write.mode("overwrite").text(path)
-
-
 def query_tables(spark: SparkSession, sql: str, tables: dict[str, DataFrame]) -> DataFrame:
     """Run a ``SELECT`` over named DataFrames registered as temporary views."""
     for name, frame in tables.items():
