@@ -22,6 +22,8 @@ from panelkit.llm.words import byte_table, text_blocks, words_of
 
 #: Benchmark items go to the tasks in blocks of about this many bytes of text.
 ITEM_BLOCK_BYTES = 8 << 20
+#: Every index part is searched for all passages, so parts are larger than other operators' blocks of text.
+PART_BYTES = 2 << 20
 _POSITION_BITS = 40
 
 
@@ -96,7 +98,7 @@ def _search(passages, width: int, slack: int):
         for batch in batches:
             rest, texts, earlier_spans, earlier_items = (
                 batch.column(batch.schema.get_field_index(c)) for c in ("rest", "text", "spans", "items"))
-            for a, b in text_blocks(texts):
+            for a, b in text_blocks(texts, PART_BYTES):
                 words = words_of(texts[a:b], table)
                 spans = [[(x["start"], x["end"]) for x in row] for row in earlier_spans[a:b].to_pylist()]
                 items = [set(row) for row in earlier_items[a:b].to_pylist()]

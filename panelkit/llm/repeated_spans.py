@@ -101,30 +101,21 @@ def _cut(window: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, whole, single = (batch.column(batch.schema.get_field_index(c)) for c in ("text", "whole", "single"))
-            out, totals, removed = [], [], []
+            rest, texts, whole, single = (batch.column(batch.schema.get_field_index(c))
+                                          for c in ("rest", "text", "whole", "single"))
             for a, b in text_blocks(texts):
                 words = words_of(texts[a:b], table)
-                counts = np.diff(words.bounds)
-                totals.append(counts)
                 starts = np.concatenate([_windows(words.bounds, whole[a:b]), _windows(words.bounds, single[a:b])])
-                edge = np.zeros(len(words.hashes) + 1, np.int64)
-                edge[:] = np.bincount(starts, minlength=len(edge))
+                edge = np.bincount(starts, minlength=len(words.hashes) + 1)
                 edge -= np.bincount(starts + window, minlength=len(edge))
                 hit = np.cumsum(edge[:-1]) > 0
                 below = np.concatenate([[0], np.cumsum(hit)])
                 gone = below[words.bounds[1:]] - below[words.bounds[:-1]]
-                removed.append(gone)
-                for i, text in enumerate(texts[a:b].to_pylist()):
-                    if gone[i]:
-                        first, last = words.bounds[i], words.bounds[i + 1]
-                        text = _without(text, words, hit, first, last)
-                    out.append(text)
-            new = {"text": pa.array(out, pa.string()),
-                   "total_words": pa.array(np.concatenate(totals) if totals else [], pa.int64()),
-                   "removed_words": pa.array(np.concatenate(removed) if removed else [], pa.int64())}
-            rest = batch.column(batch.schema.get_field_index("rest"))
-            yield pa.record_batch([rest, *new.values()], names=["rest", *new])
+                out = [_without(text, words, hit, first, last) if n else text for text, n, first, last in zip(
+                    texts[a:b].to_pylist(), gone, words.bounds[:-1], words.bounds[1:])]
+                yield pa.record_batch([rest[a:b], pa.array(out, pa.string()), pa.array(np.diff(words.bounds), pa.int64()),
+                                       pa.array(gone, pa.int64())],
+                                      names=["rest", "text", "total_words", "removed_words"])
 
     return run
 

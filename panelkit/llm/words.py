@@ -1,6 +1,6 @@
 """Words of text batches as 64-bit fingerprints, computed on the raw UTF-8 bytes.
 
-A batch is handled in blocks of a few megabytes, so working memory follows the
+A batch is handled in blocks of half a megabyte, so working memory follows the
 block size and the longest single text, not the batch.
 """
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE = 32
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[int, np.ndarray] = {}
 
@@ -65,7 +65,8 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     """Fingerprint of values[start:end] for every span; equal spans have equal fingerprints."""
     n = len(values)
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(values * _powers(_BASE, n)[:n], out=sums[1:])
+    np.multiply(values, _powers(_BASE, n)[:n], out=sums[1:])
+    np.cumsum(sums, out=sums)
     back = _powers(pow(_BASE, -1, 1 << 64), n)
     return mix((sums[ends] - sums[starts]) * back[starts])
 
@@ -107,7 +108,9 @@ def words_of(texts: pa.Array, table: np.ndarray) -> Words:
     ends[:-1] &= ~inside[1:] | first[1:-1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     bounds = np.searchsorted(starts, offsets)
-    return Words(span_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends), bounds, starts, ends, data)
+    values = data.astype(np.uint64)
+    values += np.uint64(1)
+    return Words(span_hashes(values, starts, ends), bounds, starts, ends, data)
 
 
 def window_starts(bounds: np.ndarray, width: int) -> np.ndarray:
