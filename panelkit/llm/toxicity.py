@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.calibration import Logistic, fit_logistic, labelled_sample
+from panelkit.llm.words import text_blocks
 
 #: Insults with a weight to start from; labelled text adds terms and replaces weights.
 BASE_TERMS = {
@@ -86,19 +87,22 @@ class Matcher:
 def learn_terms(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str) -> dict[str, float]:
     """Weights of words that are far likelier in toxic texts, counted over all labelled texts.
 
-    Exact copies count once. The result is short by construction: each term marks
-    at least one in a hundred toxic texts.
+    Copies of a text under other keys count once. The result is short by
+    construction: each term marks at least one in a hundred toxic texts.
     """
-    marked = docs.select(key, text).join(labels.select(key, label), key).where(
-        F.col(text).isNotNull() & F.col(label).isin(0, 1)).select(
-        F.col(label).cast("int").alias("label"), F.col(text).cast("string").alias("text"))
-    marked = marked.withColumn("copy", F.xxhash64("text", "label")).dropDuplicates(["copy"]).select("label", "text")
+    texts = docs.where(F.col(text).isNotNull()).select(
+        F.col(key).alias("key"), F.col(text).cast("string").alias("text")).withColumn("copy", F.xxhash64("text"))
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
+    # Copies are told apart by fingerprint first, so whole texts are shuffled once at most.
+    chosen = texts.select("key", "copy").join(known, "key").groupBy("copy", "label").agg(F.min("key").alias("key"))
+    marked = texts.join(chosen, ["key", "copy"]).select("label", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: tuple[Counter, Counter] = (Counter(), Counter())
-            for value, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen[value].update({w.strip(".,;:!?%&#*$\"'()") for w in body.translate(FOLD).split()} | {""})
+            for a, b in text_blocks(batch.column(1)):
+                for value, body in zip(batch.column(0)[a:b].to_pylist(), batch.column(1)[a:b].to_pylist()):
+                    seen[value].update({w.strip(".,;:!?%&#*$\"'()") for w in body.translate(FOLD).split()} | {""})
             for value, words in enumerate(seen):
                 yield pa.record_batch([pa.array(list(words), pa.string()), pa.array([value] * len(words), pa.int32()),
                                        pa.array(list(words.values()), pa.int64())], names=["word", "label", "n"])
@@ -146,9 +150,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
         terms, exceptions, curve = shared.value
         matcher = Matcher(terms, exceptions)
         for batch in batches:
-            found = np.array([matcher.features(t or "") for t in batch.column(1).to_pylist()]).reshape(-1, 2)
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(curve.probability(found))],
-                                  names=["rest", "text", "toxicity"])
+            for a, b in text_blocks(batch.column(1)):
+                rest, texts = batch.column(0)[a:b], batch.column(1)[a:b]
+                found = np.array([matcher.features(t or "") for t in texts.to_pylist()])
+                yield pa.record_batch([rest, texts, pa.array(curve.probability(found))], names=["rest", "text", "toxicity"])
 
     packed = docs.select(F.struct(*rest).alias("rest"), F.col(text).cast("string").alias("text"))
     return packed.mapInArrow(score, packed.select("*").schema.add("toxicity", "double")).select(
