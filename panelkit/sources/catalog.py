@@ -4,7 +4,8 @@
 their declared column types, each over its Parquet folder; afterwards
 ``spark.sql("SELECT ... FROM panel.cases_fact")`` reads what the refresh
 stored. Recreating a table changes only catalog entries, never the data
-folders.
+folders: a table of the same name whose data the catalog owns is an error, as
+dropping it would delete that data.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ def create_typed_tables(spark: SparkSession, database: str, star_root: str,
     for name in tables:
         path = f"{star_root.rstrip('/')}/{name}"
         schema = spark.read.parquet(path).schema
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        table = f"`{database}`.`{name}`"
+        if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+            raise ValueError(f"{database}.{name} owns its data; choose another database")
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(f"CREATE TABLE `{database}`.`{name}` ({_ddl(schema)}) USING parquet LOCATION '{path}'")
         created.append(f"{database}.{name}")
     return created
