@@ -29,7 +29,7 @@ RATIO = 1.02
 TOP_REGISTER = 0xFFFE
 #: Within a bucket of up to this many texts every pair is compared.
 SMALL_BUCKET = 12
-#: In larger buckets each text meets the bucket's first text and this many neighbours.
+#: In larger buckets each text first meets the bucket's first text and this many neighbours.
 NEIGHBOURS = 3
 
 
@@ -236,23 +236,50 @@ def _grouped(texts: DataFrame, width: int, percent: int) -> DataFrame:
     classes = (sketched.where("n_shingles > 0").groupBy("class").agg(
         F.min(order).alias("least"), F.max("n_shingles").alias("n"), F.max("registers").alias("registers"))
         .withColumn("text_key", F.col("least.text_key")).checkpoint())
-    roots = connected_components(_links(classes, texts, width, percent)).withColumnRenamed("node", "class")
+    roots = _roots(classes, texts, width, percent).withColumnRenamed("node", "class")
     groups = classes.join(roots, "class", "left").select("class", "least", F.coalesce("root", "class").alias("root"))
     least = groups.groupBy("root").agg(F.min("least").alias("least"))
     return sketched.select("key", "n_shingles", "class").join(
         groups.select("class", "root").join(least, "root").select("class", "least"), "class", "left")
 
 
-def _links(classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Confirmed links between classes of equal shingle sets."""
+def _roots(classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``node, root`` of every linked class of equal shingle sets.
+
+    Neighbours join most texts of a large bucket into one group at once. Where a
+    bucket still holds several groups, every pair across them is compared as well,
+    so no link depends on which neighbours a text happened to meet.
+    """
     bands = classes.select("class", "registers").mapInArrow(_bands, "band long, part long, class binary")
     buckets = bands.groupBy("band").agg(F.count("*").alias("size"), F.min("class").alias("first")).where("size > 1")
     members = bands.join(buckets.hint("merge"), "band").select(
         "band", "size", "class", "first", F.when(F.col("size") > SMALL_BUCKET, F.col("part")).alias("part")).checkpoint()
     near = (members.repartition("band", "part").sortWithinPartitions("band", "part", "class")
             .select("band", "size", "class").mapInArrow(_neighbour_pairs, "a binary, b binary"))
-    first = members.where(F.col("size") > SMALL_BUCKET).select(F.col("first").alias("a"), F.col("class").alias("b"))
-    pairs = near.union(first).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    large = members.where(F.col("size") > SMALL_BUCKET)
+    first = large.select(F.col("first").alias("a"), F.col("class").alias("b"))
+    links = _confirmed(near.union(first), classes, texts, width, percent).checkpoint()
+    roots = connected_components(links)
+    apart = _pairs_apart(large, roots).checkpoint()
+    if apart.isEmpty():
+        return roots
+    return connected_components(links.union(_confirmed(apart, classes, texts, width, percent)))
+
+
+def _pairs_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of one bucket that lie in different groups; the bucket's largest group is not paired with itself."""
+    placed = members.select("band", "class").join(roots.withColumnRenamed("node", "class"), "class", "left").select(
+        "band", "class", F.coalesce("root", "class").alias("root"))
+    largest = placed.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    split = placed.join(largest, "band")
+    rest = split.where("root != largest").select("band", F.col("class").alias("b"), F.col("root").alias("root_b"))
+    return split.join(rest.hint("merge"), "band").where("root != root_b").select(F.col("class").alias("a"), "b")
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of classes whose full shingle sets are similar enough."""
+    pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     def side(name: str) -> DataFrame:
         return classes.select(F.col("class").alias(name), F.col("n").alias(f"n_{name}"),

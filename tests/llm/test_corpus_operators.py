@@ -105,6 +105,23 @@ def test_near_duplicates_match_brute_force(docs):
     assert near_duplicate_groups(empty(docs)).count() == 0
 
 
+def test_near_duplicates_inside_a_family_of_similar_texts(spark):
+    """Texts that share two thirds of their words fill large buckets, and only their revised copies are links."""
+    rng = random.Random(11)
+    frame = prose(rng, 240)
+    texts = []
+    for _ in range(150):
+        own = prose(rng, 75).split()
+        revised = own[:20] + prose(rng, 36).split() + own[56:]
+        texts += [f"{frame} {' '.join(own)}", f"{frame} {' '.join(revised)}"]
+    family = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [{tuple(w[s:s + 5]) for s in range(len(w) - 4)} for w in map(words, texts)]
+    links = {(i, j) for j in range(len(sets)) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])}
+    assert links == {(i, i + 1) for i in range(0, len(sets), 2)}
+    result = {r.doc_id: r.component_id for r in near_duplicate_groups(family).collect()}
+    assert result == {i: i - i % 2 for i in range(len(sets))}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
