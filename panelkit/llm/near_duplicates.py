@@ -31,6 +31,8 @@ TOP_REGISTER = 0xFFFE
 SMALL_BUCKET = 12
 #: In larger buckets each text first meets the bucket's first text and this many neighbours.
 NEIGHBOURS = 3
+#: Shingle sets a task keeps while it compares pairs, as members of one group meet often.
+CACHE_BYTES = 32 << 20
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -163,13 +165,17 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _confirm(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recent: OrderedDict[int, np.ndarray] = OrderedDict()
+        held = [0]
         unpack = zstandard.ZstdDecompressor().decompress
 
         def shingles(key: int, body: bytes) -> np.ndarray:
             if key not in recent:
-                recent[key] = _shingle_sets(pa.array([unpack(body)]).cast(pa.large_string()), width)[0]
-                while len(recent) > 64:
-                    recent.popitem(last=False)
+                found = _shingle_sets(pa.array([unpack(body)]).cast(pa.large_string()), width)[0]
+                recent[key] = found
+                held[0] += found.nbytes
+                while held[0] > CACHE_BYTES and len(recent) > 1:
+                    held[0] -= recent.popitem(last=False)[1].nbytes
+            recent.move_to_end(key)
             return recent[key]
 
         for batch in batches:
