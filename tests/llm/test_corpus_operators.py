@@ -255,6 +255,20 @@ def test_language_model_counts_and_improves_on_single_words(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_tells_apart_previous_words_with_one_ending(spark):
+    rng = random.Random(4)
+    follower = {f"{a}{b}ing": f"{b}{a}ed" for a in "bcdfg" for b in "klmnp"}
+    texts = [" ".join(w for first in rng.choices(list(follower), k=40) for w in (first, follower[first])) for _ in range(200)]
+    first = list(follower)
+    wrong = " ".join(w for i in range(40) for w in (first[i % 25], follower[first[(i + 1) % 25]]))
+    right = " ".join(w for i in range(40) for w in (first[i % 25], follower[first[i % 25]]))
+    rows = spark.createDataFrame(list(enumerate([*texts, right, wrong])), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(rows, F.col("doc_id") < 200).collect()}
+    # Half of the words are certain after the word before them, and the others are one of 25.
+    assert got[200] == pytest.approx(-40 * np.log10(25), abs=6)
+    assert got[201] < got[200] - 40
+
+
 def test_queries_cover_odd_tables(spark):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     n = spark.read.parquet(f"{source}/documents.parquet").count()
