@@ -1,10 +1,9 @@
 """Find licence notices with a positional index of rare words, in built-in expressions only.
 
-A notice can only stand in a text that has all words of its key phrase. For those
-texts the licence words that are rarest in the corpus are looked up in an index
-of the known notices. Every hit gives a relative position, text position less
-notice position, and hits that agree on it are one alignment. An alignment
-counts once the key phrase stands exactly where the notice has it.
+A notice can only stand in a text that has all words of its key phrase. In those
+texts every notice is looked up by one word, the one of its key phrase that is
+rarest in the corpus. Every hit gives an alignment, text position less notice
+position, which counts once the key phrase stands exactly where the notice has it.
 """
 
 from __future__ import annotations
@@ -39,8 +38,6 @@ NOTICES = (
 )
 #: Exact phrases that name a licence by themselves.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Rarest licence words looked up for each text.
-RARE_WORDS = 8
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -64,11 +61,22 @@ def _places(words: Column, phrase: str) -> Column:
     return F.filter(first, lambda i: F.slice(words, i + 1, size) == _array(phrase))
 
 
-def _postings(spark: SparkSession, notices: tuple[Notice, ...]) -> DataFrame:
-    """One row per word of each notice, with its place."""
-    rows = [F.struct(F.lit(i).alias("notice"), _array(n.words).alias("words")) for i, n in enumerate(notices)]
-    return spark.range(1).select(F.explode(F.array(*rows)).alias("n")).select(
-        F.col("n.notice").alias("notice"), F.posexplode("n.words").alias("offset", "word"))
+def _key_at(notice: Notice) -> int:
+    """Word number, from 0, at which the notice has its key phrase."""
+    return len(notice.words[:notice.words.index(notice.key_phrase)].split())
+
+
+def _postings(scanned: DataFrame, notices: tuple[Notice, ...]) -> DataFrame:
+    """One row per notice: the word of its key phrase that the fewest texts have, and its place in the notice."""
+    rows = [F.struct(F.lit(i).alias("notice"), F.lit(_key_at(n)).alias("key_at"), _array(n.key_phrase).alias("words"))
+            for i, n in enumerate(notices)]
+    places = scanned.sparkSession.range(1).select(F.explode(F.array(*rows)).alias("n")).select(
+        "n.notice", "n.key_at", F.posexplode("n.words").alias("place", "word"))
+    # One row per licence word, so this table is as small as the vocabulary.
+    seen_in = scanned.select(F.explode("known").alias("word")).groupBy("word").agg(F.count("*").alias("seen_in"))
+    rarest = F.min(F.struct("seen_in", "word", (F.col("key_at") + F.col("place")).alias("offset"))).alias("rarest")
+    return places.join(F.broadcast(seen_in), "word").groupBy("notice").agg(rarest).select(
+        "notice", "rarest.word", "rarest.offset")
 
 
 def find_licences(docs: DataFrame, text: str = "text", notices: tuple[Notice, ...] = NOTICES,
@@ -108,20 +116,13 @@ def find_licences(docs: DataFrame, text: str = "text", notices: tuple[Notice, ..
 
 
 def _aligned(candidates: DataFrame, scanned: DataFrame, notices: tuple[Notice, ...]) -> DataFrame:
-    """Per text, the labels of notices whose rare words and key phrase stand in place."""
-    # One row per licence word, so this table is as small as the vocabulary.
-    seen_in = scanned.select(F.explode("known").alias("word")).groupBy("word").agg(F.count("*").alias("seen_in"))
-    rarity = F.array_sort(F.collect_list(F.struct("seen_in", "word")))
-    rare = (candidates.select("row", F.explode("known").alias("word")).join(F.broadcast(seen_in), "word")
-            .groupBy("row").agg(F.slice(rarity, 1, RARE_WORDS)["word"].alias("rare")))
-    hits = (candidates.join(rare, "row").select("row", "rare", F.posexplode("words").alias("pos", "word"))
-            .where(F.array_contains("rare", F.col("word")))
-            .join(F.broadcast(_postings(candidates.sparkSession, notices)), "word"))
-    alignments = hits.groupBy("row", "notice", (F.col("pos") - F.col("offset")).alias("shift")).agg(
-        F.count("*").alias("agreeing"))
+    """Per text, the labels of notices whose key phrase stands in place."""
+    hits = candidates.select("row", F.posexplode("words").alias("pos", "word")).join(
+        F.broadcast(_postings(scanned, notices)), "word")
+    alignments = hits.select("row", "notice", (F.col("pos") - F.col("offset")).alias("shift"))
     known = F.array(*[F.struct(
         F.lit(n.label).alias("label"), _array(n.words).alias("words"), _array(n.key_phrase).alias("key"),
-        F.lit(len(n.words[:n.words.index(n.key_phrase)].split())).alias("key_at")) for n in notices])
+        F.lit(_key_at(n)).alias("key_at")) for n in notices])
     placed = alignments.join(candidates.select("row", "words"), "row").select(
         "row", "shift", "words", F.element_at(known, F.col("notice") + 1).alias("n"))
     key_at = F.col("shift") + F.col("n.key_at")

@@ -186,6 +186,16 @@ def test_licences_are_found_in_place(spark):
     assert all(not got[i].places and not got[i].notice_labels for i in (2, 3, 4))
 
 
+def test_all_licences_of_a_text_with_long_notices_are_found(spark):
+    """The text quotes many words that are rarer than those of the notice that the other texts have."""
+    gpl = "GNU General Public License version 3"
+    both = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+            f"the following conditions are met. Parts are under the {gpl}.")
+    rows = spark.createDataFrame(list(enumerate([both, *[f"Covered by the {gpl}."] * 5])), "doc_id int, text string")
+    got = {r.doc_id: r.notice_labels for r in find_licences(rows).collect()}
+    assert got == {0: ["bsd", "gpl-3"], **{i: ["gpl-3"] for i in range(1, 6)}}
+
+
 def test_page_text_drops_frames_and_shared_lines(spark):
     article = ("<head><title>t</title></head><nav><a>Menu</a></nav><article><h1>Head</h1><p>One &amp; two<br>three<p>Next"
                "<script>var x='</p>'</script><div class='comments'><p>Nice!</p></div></article><footer>Foot")
