@@ -122,8 +122,9 @@ LINES = StructType().add("lines", ArrayType(StructType().add("inside", "boolean"
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("inside", pa.bool_()), ("line", pa.string())]))
     for batch in batches:
-        found = [[{"inside": a, "line": t} for a, t in page_lines(h or "")] for h in batch.column(1).to_pylist()]
-        yield pa.record_batch([batch.column(0), pa.array(found, kind)], names=["rest", "lines"])
+        found = [[{"inside": a, "line": t} for a, t in page_lines(h or "")] for h in batch.column("html").to_pylist()]
+        yield pa.record_batch([*(batch.column(c) for c in ("rest", "host", "path")), pa.array(found, kind)],
+                              names=["rest", "host", "path", "lines"])
 
 
 def _near(path: str, other: str) -> int:
@@ -143,28 +144,53 @@ def _main_text(lines: list[dict], neighbour: list[dict] | None) -> str:
     return "\n".join(x for i, x in enumerate(own) if i not in gone) if len(gone) < len(own) else "\n".join(own)
 
 
-def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each page with the nearer of its two neighbours; pages arrive sorted by host and path."""
-    before = current = None
+Page = tuple[str, str, list[dict]]
+
+
+def _settle(before: Page | None, page: Page, after: Page | None) -> str:
+    """Main text of a page, compared with the nearer of its two neighbours on the same host."""
+    host, path, lines = page
+    beside = [p for p in (before, after) if p is not None and p[0] == host and host]
+    nearest = max(beside, key=lambda p: _near(path, p[1]), default=None)
+    return _main_text(lines, nearest[2] if nearest else None)
 
-    def settle(after: tuple | None) -> str:
-        host, path, lines = current
-        beside = [p for p in (before, after) if p is not None and p[0] == host and host]
-        nearest = max(beside, key=lambda p: _near(path, p[1]), default=None)
-        return _main_text(lines, nearest[2] if nearest else None)
 
-    waiting = None
+def _pages(batch: pa.RecordBatch | pa.Table) -> list[Page]:
+    return list(zip(*(batch.column(c).to_pylist() for c in ("host", "path", "lines"))))
+
+
+def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of all pages of a range but its first and last; pages arrive sorted by host and path."""
+    before = current = waiting = None
     for batch in batches:
         rests, texts = [], []
-        for i, page in enumerate(zip(*(batch.column(c).to_pylist() for c in ("host", "path", "lines")))):
-            if current is not None:
+        for i, page in enumerate(_pages(batch)):
+            if before is not None:
                 rests.append(waiting)
-                texts.append(settle(page))
-            before, current, waiting = current, page, batch.column(0)[i:i + 1]
+                texts.append(_settle(before, current, page))
+            before, current, waiting = current, page, batch.column("rest")[i:i + 1]
         if texts:
             yield pa.record_batch([pa.concat_arrays(rests), pa.array(texts, pa.string())], names=["rest", "text"])
-    if current is not None:
-        yield pa.record_batch([waiting, pa.array([settle(None)], pa.string())], names=["rest", "text"])
+
+
+def _difference_edge(table: pa.Table) -> pa.Table:
+    """Text of the first or last page of a range, which comes with its neighbours."""
+    table = table.sort_by("place")
+    places, pages = table["place"].to_pylist(), _pages(table)
+    i = places.index(table["edge"][0].as_py())
+    text = _settle(pages[i - 1] if i else None, pages[i], pages[i + 1] if i + 1 < len(pages) else None)
+    return pa.table({"rest": table["rest"][i:i + 1], "text": pa.array([text], pa.string())})
+
+
+def _edges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """For the first and last place of every range: that place, with itself and each place beside it."""
+    out = []
+    for i, (first, last) in enumerate(ranges):
+        for edge in {first, last}:
+            before = [edge - 1] if edge > first else [ranges[i - 1][1]] if i else []
+            after = [edge + 1] if edge < last else [r[0] for r in ranges[i + 1:i + 2]]
+            out += [(edge, place) for place in (*before, edge, *after)]
+    return out
 
 
 def extract_page_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -177,15 +203,23 @@ def extract_page_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     host in their address have no neighbour. An input column named ``text`` is dropped.
 
     Pages are dealt out by ranges of host and path, so one host with a third of all
-    pages is spread over many tasks. The first and last page of a range look at their
-    one neighbour inside it.
+    pages is spread over many tasks. The first and last page of each range are compared
+    apart, together with their neighbours in the ranges beside it.
     """
     rest = [c for c in pages.columns if c not in (html, "text")]
-    packed = pages.select(F.struct(*rest).alias("rest"), F.col(html).cast("string").alias("html"))
-    lines = packed.mapInArrow(_parse, StructType([*packed.drop("html").schema, *LINES]))
-    address = F.coalesce(F.col("rest")[url].cast("string"), F.lit(""))
-    placed = lines.select("rest", F.lower(F.regexp_extract(address, r"^[^:/]*://([^/?#]*)", 1)).alias("host"),
-                          F.regexp_extract(address, r"^[^:/]*://[^/?#]*([^?#]*)", 1).alias("path"), "lines").checkpoint()
+    address = F.coalesce(F.col(url).cast("string"), F.lit(""))
+    placed = pages.select(F.struct(*rest).alias("rest"),
+                          F.lower(F.regexp_extract(address, r"^[^:/]*://([^/?#]*)", 1)).alias("host"),
+                          F.regexp_extract(address, r"^[^:/]*://[^/?#]*([^?#]*)", 1).alias("path"),
+                          F.col(html).cast("string").alias("html"))
     ordered = placed.repartitionByRange("host", "path", F.xxhash64("rest")).sortWithinPartitions(
         "host", "path", F.xxhash64("rest"))
-    return ordered.mapInArrow(_difference, packed.drop("html").schema.add("text", "string")).select("rest.*", "text")
+    # A place is the number of the range and, in the lower 33 bits, that of the page inside it.
+    ordered = ordered.mapInArrow(_parse, StructType([*placed.drop("html").schema, *LINES])).withColumn(
+        "place", F.monotonically_increasing_id()).checkpoint()
+    ranges = ordered.groupBy(F.shiftright("place", 33)).agg(F.min("place"), F.max("place")).collect()
+    edges = pages.sparkSession.createDataFrame(_edges(sorted((r[1], r[2]) for r in ranges)), "edge long, place long")
+    made = placed.select("rest").schema.add("text", "string")
+    inner = ordered.drop("place").mapInArrow(_difference, made)
+    outer = ordered.join(F.broadcast(edges), "place").groupBy("edge").applyInArrow(_difference_edge, made)
+    return inner.union(outer).select("rest.*", "text")

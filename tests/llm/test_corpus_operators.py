@@ -213,6 +213,21 @@ def test_page_text_drops_frames_and_shared_lines(spark):
     assert got == {0: "Head\nOne & two three\nNext", 1: "First story", 2: "Second story", 3: "", 4: "", 5: same, 6: same}
 
 
+def test_page_text_does_not_depend_on_the_number_of_partitions(spark):
+    pages = spark.createDataFrame([(i, f"http://a.org/n/{i:02}", f"<div>Site line</div><p>Story {i}</p>") for i in range(20)],
+                                  "page_id int, url string, html string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for partitions in ("1", "7", "40"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            got = {r.page_id: r.text for r in extract_page_text(pages).collect()}
+            assert got == {i: f"Story {i}" for i in range(20)}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert extract_page_text(empty(pages)).count() == 0
+
+
 def labelled(spark, make):
     """300 made-up texts; ``make(rng, label)`` writes one of either label."""
     rng = random.Random(9)
