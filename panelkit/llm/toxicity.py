@@ -48,8 +48,10 @@ FOLD = str.maketrans({
     **{chr(0xFEE0 + c): chr(c).lower() for c in range(0x21, 0x7F)},
     **SUBSTITUTIONS, **LOOK_ALIKES, "\n": " ", "\t": " ", "\r": " ",
 })
-#: A learned term must mark this share of toxic texts, and be so much likelier in them.
-LEAST_SHARE, LEAST_ODDS = 0.01, 20.0
+#: A learned term must mark so many toxic texts, and be so much likelier in them.
+LEAST_TEXTS, LEAST_ODDS = 3, 20.0
+#: Standard errors by which the logarithm of its odds must exceed that of a word as likely in clean texts.
+CERTAINTY = 3.0
 
 
 class ToxicityModel(NamedTuple):
@@ -87,8 +89,8 @@ class Matcher:
 def learn_terms(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str) -> dict[str, float]:
     """Weights of words that are far likelier in toxic texts, counted over all labelled texts.
 
-    Copies of a text under other keys count once. The result is short by
-    construction: each term marks at least one in a hundred toxic texts.
+    Copies of a text under other keys count once. A term is kept by evidence and not by
+    its share of toxic texts, so more texts never hide a rare term.
     """
     texts = docs.where(F.col(text).isNotNull()).select(
         F.col(key).alias("key"), F.col(text).cast("string").alias("text")).withColumn("copy", F.xxhash64("text"))
@@ -114,8 +116,9 @@ def learn_terms(docs: DataFrame, labels: DataFrame, key: str, text: str, label:
     if totals is None or not totals["toxic"] or not totals["clean"]:
         return {}
     odds = (F.col("toxic") / totals["toxic"]) / ((F.col("clean") + 1) / (totals["clean"] + 1))
-    kept = counts.where((F.length("word") > 2) & (F.col("toxic") >= max(3, LEAST_SHARE * totals["toxic"]))
-                        & (odds >= LEAST_ODDS)).select("word", F.log(odds).alias("weight"))
+    error = F.sqrt(1 / F.col("toxic") - 1 / totals["toxic"] + 1 / (F.col("clean") + 1) - 1 / (totals["clean"] + 1))
+    kept = counts.where((F.length("word") > 2) & (F.col("toxic") >= LEAST_TEXTS) & (odds >= LEAST_ODDS)
+                        & (F.log(odds) > CERTAINTY * error)).select("word", F.log(odds).alias("weight"))
     return {row["word"]: row["weight"] for row in kept.collect()}
 
 

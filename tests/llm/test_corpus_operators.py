@@ -23,7 +23,7 @@ from panelkit.llm.packing import pack_documents
 from panelkit.llm.page_text import extract_page_text
 from panelkit.llm.quality import score_quality, train_quality_model
 from panelkit.llm.repeated_spans import remove_repeated_spans
-from panelkit.llm.toxicity import score_toxicity, train_toxicity_model
+from panelkit.llm.toxicity import learn_terms, score_toxicity, train_toxicity_model
 from panelkit.llm.vector_search import top_inner_products
 
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -259,6 +259,13 @@ def test_toxicity_on_held_out_texts(spark):
     assert scored.columns == ["doc_id", "text", "toxicity"] and accuracy(scored, labels, "toxicity") > 0.95
 
 
+def test_rare_toxic_terms_are_learned_from_many_texts(spark):
+    """The made-up insult marks 8 of 1000 toxic texts and none of 4000 clean ones."""
+    rows = [(i, f"text {i}" + (" zorgling" if i < 8 else " plain"), int(i < 1000)) for i in range(5000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert list(learn_terms(frame.drop("toxic"), frame.drop("text"), "doc_id", "text", "toxic")) == ["zorgling"]
+
+
 def test_language_model_counts_and_improves_on_single_words(spark):
     rng = random.Random(2)
     vocabulary = [[prose(rng, 1) + end for _ in range(60)] for end in ("um", "ar")]
