@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,12 @@ from panelkit.llm.licences import find_licences
 from panelkit.llm.near_duplicates import near_duplicate_groups
 from panelkit.llm.packing import pack_documents
 from panelkit.llm.page_text import extract_page_text
+from panelkit.llm.piece_tokens import decode_pieces, encode_pieces
 from panelkit.llm.quality import score_quality, train_quality_model
 from panelkit.llm.repeated_spans import remove_repeated_spans
+from panelkit.llm.source_divergence import source_divergence
 from panelkit.llm.toxicity import score_toxicity, train_toxicity_model
+from panelkit.llm.vector_codes import encode_vectors, learn_codebooks, whole_number_vectors
 from panelkit.llm.vector_search import top_inner_products
 
 
@@ -110,3 +114,29 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = score_texts(read_table(spark, sf_dir, "documents").select("doc_id", "text"), part != 2)
     return scored.select("doc_id", (part == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
                          "score")
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector as 16 bytes of learned codebooks, what the bytes lose, and a digest of the codebooks."""
+    vectors = whole_number_vectors(read_table(spark, sf_dir, "embeddings"))
+    books = learn_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = encode_vectors(vectors, books).checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def piece_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and a digest of the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_pieces(read_table(spark, sf_dir, "documents").select("doc_id", "text"), model)
+    listed = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                            F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), "ids")
+    return decode_pieces(listed, model).select("doc_id", "n_tokens", "ids_sha256",
+                                               F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def source_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the vocabulary of every source lies from its peers, and the terms that set it apart."""
+    return source_divergence(read_table(spark, sf_dir, "documents"))
