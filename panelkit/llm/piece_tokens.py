@@ -1,6 +1,6 @@
 """Encode texts with a SentencePiece byte-pair model, and decode them again, on flat arrays.
 
-The distinct words of a block of texts lie in one array of symbols. Every round
+The words that a block of texts brings lie in one array of symbols. Every round
 finds the best mergeable pair of each word and merges it in all words at once;
 words without such a pair leave the array. Pairs merge in exactly the order in
 which the SentencePiece library would take them one by one: best score first,
@@ -23,8 +23,10 @@ from panelkit.llm.words import flat_bytes, text_blocks
 
 #: What the model writes for a space.
 SPACE_SIGN = "\u2581"
-#: Bytes of text whose words are merged together.
-BLOCK_BYTES = 4 << 20
+#: Bytes of text whose new words are merged together, and words whose ids a task remembers.
+BLOCK_BYTES, REMEMBERED_WORDS = 1 << 20, 1 << 18
+#: Ids that are decoded together.
+BLOCK_IDS = 1 << 19
 #: Order of a pair that cannot merge.
 NEVER = np.iinfo(np.int64).max
 
@@ -68,6 +70,7 @@ class PieceModel:
         self.neighbours = SortedMap({ord(a) << 21 | ord(b): 1 for p in ids for a, b in zip(p, p[1:])}, 0)
         self.byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         self.longest_gap = self._longest_gap(ids, scores)
+        self.forget()
 
         surfaces = [b"" if model.is_control(i) else " \u2047 ".encode() if model.is_unknown(i)
                     else bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(SPACE_SIGN, " ").encode()
@@ -78,6 +81,9 @@ class PieceModel:
         self.silent = np.array([model.is_control(i) for i in range(self.size)])
         self.opens_with_space = np.array([p.startswith(SPACE_SIGN) and not s for p, s in zip(pieces, special)])
 
+    def forget(self) -> None:
+        self.words, self.ids, self.begins = pa.array([], pa.large_binary()), np.zeros(0, np.int32), np.zeros(1, np.int64)
+
     def _longest_gap(self, ids: dict[str, int], scores: np.ndarray) -> int:
         """Spaces in the longest piece of spaces, if gaps always fill with that piece from the left; else 0.
 
@@ -182,6 +188,20 @@ class PieceModel:
         ids[np.repeat(unknown, sizes)] = self.byte_ids[np.frombuffer(spelled, np.uint8)]
         return ids, np.append(0, np.cumsum(sizes))[np.searchsorted(place, bounds)]
 
+    def known(self, words: pa.Array) -> np.ndarray:
+        """Place of every word, all distinct, in ``self.words``; new ones are merged and added."""
+        if len(self.words) > REMEMBERED_WORDS:
+            self.forget()
+        at = pc.index_in(words, self.words)
+        new, at = at.is_null().to_numpy(zero_copy_only=False), pc.fill_null(at, 0).to_numpy().astype(np.int64)
+        if new.any():
+            at[new] = len(self.words) + np.arange(new.sum())
+            ids, begins = self.encode_words(words.filter(pa.array(new)))
+            self.words = pa.concat_arrays([self.words, words.filter(pa.array(new))])
+            self.begins = np.append(self.begins, begins[1:] + len(self.ids))
+            self.ids = np.append(self.ids, ids.astype(np.int32))
+        return at
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of every text; null texts are empty."""
         texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), SPACE_SIGN, " ")
@@ -195,15 +215,17 @@ class PieceModel:
         words = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)])
         coded = words.dictionary_encode()
-        ids, begins = self.encode_words(coded.dictionary)
-        word = coded.indices.to_numpy()
-        sizes = np.diff(begins)[word]
+        word = self.known(coded.dictionary)[coded.indices.to_numpy()]
+        sizes = np.diff(self.begins)[word]
         ends = np.append(0, np.cumsum(sizes))
-        flat = ids[_ranges(begins[:-1][word], sizes)]
-        return pa.LargeListArray.from_arrays(ends[np.searchsorted(starts, offsets)], pa.array(flat, pa.int32()))
+        flat = self.ids[_ranges(self.begins[word], sizes)]
+        return pa.LargeListArray.from_arrays(ends[np.searchsorted(starts, offsets)], pa.array(flat))
 
     def decode(self, lists: pa.Array) -> pa.Array:
-        """The text of every list of ids, as the SentencePiece library writes it; null lists are empty."""
+        """The text of every list of ids, as the SentencePiece library writes it; null lists are empty.
+
+        Ids of control pieces say nothing.
+        """
         offsets = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()))
         ids = lists.flatten().to_numpy()
         sizes = self.surface_sizes[ids]
@@ -228,13 +250,16 @@ def _mapper(path: str, work: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(path)
         for batch in batches:
-            values = batch.column(1)
+            rest, values = batch.columns
             if work == "encode":
-                parts = [model.encode(values[a:b]) for a, b in text_blocks(values, BLOCK_BYTES)]
-                out = pa.chunked_array(parts, pa.large_list(pa.int32())).cast(pa.list_(pa.int32()))
+                for a, b in text_blocks(values, BLOCK_BYTES):
+                    ids = model.encode(values[a:b]).cast(pa.list_(pa.int32()))
+                    yield pa.record_batch([rest[a:b], ids], names=["rest", "made"])
             else:
-                out = model.decode(values)
-            yield from pa.table([batch.column(0), out], names=["rest", "made"]).to_batches()
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(values), 0).to_numpy())
+                cuts = np.unique(np.append(0, np.flatnonzero(np.diff(ends // BLOCK_IDS, prepend=0, append=-1))))
+                for a, b in zip(cuts, cuts[1:]):
+                    yield pa.record_batch([rest[a:b], model.decode(values[a:b])], names=["rest", "made"])
 
     return run
 
