@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MISSING_LABEL = "missing data"
+MISSING_COLOR = "#d3d3d3"
 
 
 def format_edge(edge) -> str:
@@ -24,6 +25,20 @@ def format_edge(edge) -> str:
     return str(int(value)) if value.is_integer() else repr(value)
 
 
+def shades(color: str, n: int) -> list[str]:
+    """``n`` colours from nearly white to the given ``#rrggbb``, in even steps."""
+    full = [int(color[i:i + 2], 16) for i in (1, 3, 5)]
+    return ["#" + "".join(f"{round(255 + (c - 255) * (k + 1) / n):02x}" for c in full) for k in range(n)]
+
+
+@dataclass(frozen=True)
+class Ramp:
+    """The darkest colours of a scale: for values above zero and for values below it."""
+
+    rise: str
+    fall: str = "#08306b"
+
+
 @dataclass(frozen=True)
 class BinSpec:
     """Edges of a scale and how its labels are written.
@@ -78,6 +93,17 @@ class BinSpec:
         expr = expr.when(v < F.lit(float(self.edges[0])), F.lit(self.underflow_label))
         return expr.otherwise(F.lit(self.overflow_label))
 
+    def colors(self, ramp: Ramp) -> dict[str, str]:
+        """A colour for every label: grey without data, else lighter near zero and darker away from it.
+
+        Labels of negative ranges use the ramp's second colour, so a rise and a fall never look alike.
+        """
+        below = [self.underflow_label] if self.underflow != "top" else []
+        below += [text for _, hi, text in self.pairs() if hi <= 0]
+        above = [text for text in self.labels()[1:] if text not in below]
+        return {self.missing_label: MISSING_COLOR,
+                **dict(zip(below, reversed(shades(ramp.fall, len(below))))), **dict(zip(above, shades(ramp.rise, len(above))))}
+
     def legend(self, label, colors: dict[str, str] | None = None) -> dict[str, Column]:
         """Legend position (1-based) and, if a palette is given, colour of a label."""
         lab = F.col(label) if isinstance(label, str) else label
@@ -110,3 +136,6 @@ PRESETS = {
     "new_vaccine_doses_administered_per_hundred": NEW_DOSES_PER_HUNDRED,
     "cumulative_vaccine_doses_administered_per_hundred": CUMULATIVE_DOSES_PER_HUNDRED,
 }
+
+# Cases and deaths are drawn in red, vaccinations in green.
+RAMPS = {measure: Ramp("#00441b" if "vaccine" in measure else "#67000d") for measure in PRESETS}

@@ -2,6 +2,7 @@
 
 from panelkit.plans.approximate import (approx_daily_dose_quantiles, approx_distinct_locations_per_country,
                                         approx_heavy_locations)
+from panelkit.plans.burden import burden_by_vaccination_level, death_delay_per_country
 from panelkit.plans.cases_reports import (case_fatality_ratio, days_since_first_case, doubling_time,
                                           peak_week_per_country, region_weekly_totals, reporting_anomalies,
                                           rolling_mean, weekly_country_summary, weekly_top_countries)
@@ -18,6 +19,8 @@ from panelkit.plans.feed_operators import (attach_population, bin_label, calenda
                                            null_negatives, pct_growth, resolve_names, rolling_sum,
                                            series_length, unpivot_years, warehouse_query)
 from panelkit.plans.facts import cases_fact, policy_fact, vaccination_fact
+from panelkit.plans.landed_files import scan_csv, scan_csv_feeds, scan_json_array
+from panelkit.plans.legend import map_legend
 from panelkit.plans.models import forecast_weekly_cases, trajectory_clusters
 from panelkit.plans.policy import (lockdown_periods, policy_change_events, policy_days_at_level,
                                    policy_indicator_long, policy_state_panel, policy_weekly_average,
@@ -29,6 +32,7 @@ from panelkit.plans.quality import (check_feed_keys_vaccinations, check_monotoni
                                     validate_case_reports)
 from panelkit.plans.star import (gdp_growth_vs_burden, star_join, star_rollup_region_month,
                                  vaccination_coverage_by_region, vaccination_rollup_subregion_month)
+from panelkit.plans.totals import daily_doses_from_totals, repair_cumulative_doses
 from panelkit.plans.vaccination import (cumulative_reconciliation, distinct_vaccination_reports,
                                         interpolate_cumulative_doses_all_locations, latest_vaccination_status,
                                         location_hierarchy, reporting_gaps, stale_locations,
@@ -36,6 +40,7 @@ from panelkit.plans.vaccination import (cumulative_reconciliation, distinct_vacc
                                         subnational_weekly_doses, top_locations_per_country,
                                         vaccination_milestones)
 from panelkit.plans.refresh import full_refresh, land_raw_feeds
+from panelkit.plans.warehouse import load_typed_warehouse
 from panelkit.streaming.jobs import (stream_cases_fact, stream_distinct_vaccination_reports,
                                      stream_latest_vaccination_status, stream_policy_change_events,
                                      stream_weekly_case_totals)
@@ -67,5 +72,7 @@ __all__ = [
     "map_frames_cumulative_cases", "map_frames_cumulative_deaths", "map_frames_new_deaths", "map_frames_new_doses",
     "gdp_growth_vs_burden", "vaccination_coverage_by_region",
     "keep_national_level", "null_negatives", "unpivot_years", "convert_codes", "attach_population", "calendar_parts", "entity_date_grid", "densify_panel", "rolling_sum", "pct_growth", "bin_label", "frame_category_grid", "distinct_values", "date_bounds", "measure_peak", "series_length", "resolve_names",
-    "scan_indicator", "warehouse_query",
+    "scan_indicator", "warehouse_query", "scan_csv", "scan_csv_feeds", "scan_json_array", "load_typed_warehouse",
+    "burden_by_vaccination_level", "death_delay_per_country", "repair_cumulative_doses", "daily_doses_from_totals",
+    "map_legend",
 ]

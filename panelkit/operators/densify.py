@@ -20,29 +20,29 @@ def entity_date_grid(entities: DataFrame, entity: str, day: str, start, end) ->
 
 
 def densify_panel(df: DataFrame, entity: str, day: str, start, end: Column | None = None) -> DataFrame:
-    """Right-join a panel onto a full (entity × day) grid from ``start``.
-
-    Entities and the default end (the latest day) come from the whole
-    input, before clipping, so an entity with rows only before ``start``
-    still gets a full series of null rows. Each grid cell keeps its matching
-    rows, repeats included, or gets one row whose other columns are null;
-    rows before ``start`` are dropped.
-
-    Data rows and grid rows are unioned and one window over
-    ``(entity ORDER BY day)`` removes grid rows of days that have data, so
-    the result comes out partitioned and sorted for the series windows that
-    usually follow.
+    """Fill every entity's series onto every day from ``start`` to the latest day of ``df``, or to ``end``.
+
+    Days that have rows keep them, repeats included; each other day gets one row
+    whose remaining columns are null. Rows before ``start`` are dropped, but an
+    entity that has no others still gets a full series. Rows without an entity stay
+    and are not filled.
+
+    Missing days are generated next to the row before the gap (or after it, for the
+    first row), once the series are together. So the shuffle carries the given
+    rows alone, and the result stays partitioned for the series windows that follow.
     """
-    start_col = F.lit(_dt.date.fromisoformat(start) if isinstance(start, str) else start)
-    clip_end = end is not None
-    if end is None:
-        end = df.agg(F.max(day)).scalar()
-    keys = df.where(F.col(entity).isNotNull()).select(entity).distinct()
-    grid = entity_date_grid(keys, entity, day, start_col, end).withColumn("__is_data", F.lit(False))
-    data = df.where(F.col(day) >= start_col).withColumn("__is_data", F.lit(True))
-    if clip_end:
-        data = data.where(F.col(day) <= end)
-    both = data.unionByName(grid, allowMissingColumns=True)
-    same_day = Window.partitionBy(entity).orderBy(day).rangeBetween(0, 0)
-    both = both.withColumn("__day_has_data", F.max("__is_data").over(same_day))
-    return both.where(F.col("__is_data") | ~F.col("__day_has_data")).drop("__is_data", "__day_has_data")
+    first = F.lit(_dt.date.fromisoformat(start) if isinstance(start, str) else start)
+    last = df.agg(F.max(day)).scalar() if end is None else end
+    series, own, none = Window.partitionBy(entity).orderBy(day), F.col(day), F.array().cast("array<date>")
+    following = F.when(F.lead(F.lit(1)).over(series).isNull(), F.date_add(last, 1)).otherwise(F.lead(day).over(series))
+    before = F.when(F.lag(F.lit(1)).over(series).isNull() & own.isNotNull(),
+                    date_spine(first, F.least(F.date_sub(own, 1), last)))
+    after = F.when(following.isNotNull(),
+                   date_spine(F.greatest(F.date_add(own, 1), first), F.least(F.date_sub(following, 1), last)))
+    missing = F.when(F.col(entity).isNotNull(), F.concat(F.coalesce(before, none), F.coalesce(after, none)))
+    placed = df.withColumn("__days", F.concat(F.array(own), F.coalesce(missing, none)))
+    placed = placed.select("*", F.posexplode("__days").alias("__place", "__day"))
+    given = F.col("__place") == 0
+    placed = placed.where(~given | ((own >= first) & (own <= last)))
+    return placed.select(*(F.col("__day").alias(day) if c == day else F.col(c) if c == entity
+                           else F.when(given, F.col(c)).alias(c) for c in df.columns))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.windows import previous_reported
@@ -56,3 +56,25 @@ def key_conflicts(df: DataFrame, keys: list[str]) -> DataFrame:
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
     return per_row.groupBy(*keys).agg(F.sum("__n").cast("long").alias("rows"),
                                       F.count(F.lit(1)).cast("long").alias("distinct_rows"))
+
+
+def key_faults(rows: DataFrame, code: str, day: str, compared: list[str], known: DataFrame | None = None) -> DataFrame:
+    """Add ``reason``: why a row cannot be kept under the key (``code``, ``day``), or null if it can.
+
+    ``missing code``: the code is null. ``unknown code``: it is not in ``known``, a
+    frame with one column. ``conflicting rows``: another row of the same key
+    differs in a ``compared`` column, so none of them can be trusted. Rows equal
+    in all of these are no conflict. One window per code finds conflicts; null
+    codes stay out of it, however many there are.
+    """
+    keyed = rows.where(F.col(code).isNotNull())
+    unknown = F.lit(False)
+    if known is not None:
+        listed = known.select(F.col(known.columns[0]).alias("__listed")).distinct()
+        keyed = keyed.join(listed, F.col(code) == F.col("__listed"), "left")
+        unknown = F.col("__listed").isNull()
+    same_key, values = Window.partitionBy(code).orderBy(day).rangeBetween(0, 0), F.struct(*compared)
+    reason = F.when(unknown, "unknown code").when(
+        F.min(values).over(same_key) != F.max(values).over(same_key), "conflicting rows")
+    judged = keyed.withColumn("reason", reason).select(*rows.columns, "reason")
+    return judged.unionByName(rows.where(F.col(code).isNull()).withColumn("reason", F.lit("missing code")))

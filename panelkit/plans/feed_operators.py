@@ -171,5 +171,5 @@ def warehouse_query(spark: SparkSession, source_dir: str) -> DataFrame:
 WAREHOUSE_EXTRACT_SQL = """
 SELECT Date_reported, Country_code, Country_name, New_cases_per_million, Cumulative_cases_per_million,
        New_deaths_per_million, Cumulative_deaths_per_million, Weekly_pct_growth_cases, Weekly_pct_growth_deaths
-FROM stored_cases_fact
+FROM {stored_cases_fact}
 """

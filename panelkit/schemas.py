@@ -1,4 +1,4 @@
-"""Declared schemas of the six source feeds.
+"""Declared schemas of the six source feeds and of the five star tables.
 
 Feeds are always read with these schemas, never inferred, so a changed
 upstream type fails the read instead of drifting through the pipeline.
@@ -69,3 +69,39 @@ FEEDS = {
     "population_wide": INDICATOR_WIDE,
     "gdp_growth_wide": INDICATOR_WIDE,
 }
+
+STAR_TABLES = {
+    "cases_fact": _fields([
+        ("Date_reported", DT), ("WHO_region", S), ("New_cases", L), ("Cumulative_cases", L), ("New_deaths", L),
+        ("Cumulative_deaths", L), ("Weekly_cases", L), ("Weekly_deaths", L), ("Weekly_pct_growth_cases", D),
+        ("Weekly_pct_growth_deaths", D), ("Country_code", S), ("Country_name", S), ("population", D),
+        ("New_cases_per_million", D), ("New_deaths_per_million", D), ("Cumulative_cases_per_million", D),
+        ("Cumulative_deaths_per_million", D), ("Weekly_cases_per_million", D), ("Weekly_deaths_per_million", D),
+    ]),
+    "vaccination_fact": _fields(
+        [("date", DT)] + [(f"{kind}_{m}", L) for m in VACCINATION_MEASURES for kind in ("new", "cumulative")]
+        + [("Country_name", S), ("Country_code", S)]
+        + [(f"Weekly_{m}", L) for m in VACCINATION_MEASURES]
+        + [(f"Weekly_pct_growth_{m}", D) for m in VACCINATION_MEASURES]
+        + [("population", D)]
+        + [(f"{kind}_{m}_per_hundred", D) for kind in ("new", "Weekly") for m in VACCINATION_MEASURES]
+        + [("cumulative_vaccine_doses_administered_per_hundred", D)]),
+    "policy_fact": _fields([("CountryName", S), ("CountryCode", S), ("Jurisdiction", S), ("Date", DT),
+                            *[(index, D) for index in POLICY_INDICES]]),
+    "location_dim": _fields([
+        ("name", S), ("alpha_2", S), ("alpha_3", S), ("country_code", I), ("iso_3166_2", S), ("region", S),
+        ("sub_region", S), ("intermediate_region", S), ("region_code", I), ("sub_region_code", I),
+        ("intermediate_region_code", I),
+    ]),
+    "time_dim": _fields([("Date", DT), ("Week", I), ("Month", I), ("Trimester", I), ("Semester", I), ("Year", I)]),
+}
+
+# Columns that identify a row of each fact.
+PRIMARY_KEYS = {
+    "cases_fact": ("Date_reported", "Country_code"),
+    "vaccination_fact": ("date", "Country_code"),
+    "policy_fact": ("Date", "CountryCode"),
+}
+
+# Feed rows that no fact could take, each as JSON under the fact it was meant for.
+QUARANTINE = _fields([("table_name", S), ("reason", S), ("report", S)])

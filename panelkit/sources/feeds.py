@@ -2,8 +2,8 @@
 
 Feeds land as Parquet (one folder or file per feed), CSV with a header, or a
 JSON array of flat objects. Every reader takes the declared schema from
-:mod:`panelkit.schemas`; CSV headers are checked against it by name, so a
-reordered header cannot be misread by position.
+:mod:`panelkit.schemas`; CSV columns are matched to it by their header names,
+whatever their order.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from panelkit import schemas
 
@@ -27,20 +27,28 @@ def read_parquet_feed(spark: SparkSession, path: str, schema: StructType) -> Dat
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             null_tokens: tuple[str, ...] = ()) -> DataFrame:
+             null_tokens: tuple[str, ...] = (), multi_line: bool = False) -> DataFrame:
     """CSV with a header row.
 
-    With a schema, header names are matched to it (``enforceSchema=False``)
-    and dates parse as ``yyyy-MM-dd``. Without one, types are inferred. Only
-    empty fields are null unless ``null_tokens`` names more, so the code
-    ``NA`` stays text.
+    With a schema, its columns are found by header name and returned in the
+    schema's order; columns it doesn't name are left out. A missing column, a file
+    whose header differs from the first one's, and a field that doesn't fit its
+    type fail the read. Dates are ``yyyy-MM-dd``. Without a schema, types are
+    inferred. Only empty fields are null unless ``null_tokens`` names more, so the
+    code ``NA`` stays text. Line breaks inside quoted text need ``multi_line``;
+    each file is then read by one task, so land large feeds as many files.
     """
-    reader = spark.read.option("header", True).option("dateFormat", "yyyy-MM-dd").option("mode", "FAILFAST")
+    reader = (spark.read.option("header", True).option("dateFormat", "yyyy-MM-dd").option("mode", "FAILFAST")
+              .option("escape", '"').option("multiLine", multi_line))
     if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
+        header = reader.csv(path).columns
+        missing = [name for name in schema.names if name not in header]
+        if missing:
+            raise ValueError(f"{path} has no column {', '.join(missing)}")
+        found = StructType([schema[c] if c in schema.names else StructField(c, StringType()) for c in header])
+        df = reader.schema(found).option("enforceSchema", False).csv(path).select(*(f"`{c}`" for c in schema.names))
     else:
-        reader = reader.option("inferSchema", True)
-    df = reader.csv(path)
+        df = reader.option("inferSchema", True).csv(path)
     if null_tokens:
         from pyspark.sql import functions as F
         string_cols = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]

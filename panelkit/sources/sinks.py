@@ -32,20 +32,28 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a CSV folder with a header; days as ``yyyy-MM-dd``, nulls as empty fields."""
+    """Replace a CSV folder with a header; days as ``yyyy-MM-dd``, nulls as empty fields.
+
+    Text with quotes, commas or line breaks is quoted, and quotes inside it are doubled.
+    """
     (df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")
-       .option("nullValue", "").option("emptyValue", '""')
+       .option("nullValue", "").option("emptyValue", '""').option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def to_documents(df: DataFrame, doc: str = "doc") -> DataFrame:
-    """One JSON object per row, keyed by column name, with nulls written as JSON null."""
-    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false",
-                                                       "dateFormat": "yyyy-MM-dd"}).alias(doc))
+def to_documents(df: DataFrame, doc: str = "doc", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One JSON object per row, keyed by column name, with nulls written as JSON null.
+
+    Columns named in ``keep`` stay beside the object instead.
+    """
+    fields = [c for c in df.columns if c not in keep]
+    return df.select(*keep, F.to_json(F.struct(*fields), {"ignoreNullFields": "false",
+                                                          "dateFormat": "yyyy-MM-dd"}).alias(doc))
 
 
 def query_tables(spark: SparkSession, sql: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Run a ``SELECT`` over named DataFrames registered as temporary views."""
-    for name, frame in tables.items():
-        frame.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    """Run a ``SELECT`` over named DataFrames: ``{name}`` in the text stands for the frame of that name.
+
+    The names belong to this query alone, so other queries of the session may use them too.
+    """
+    return spark.sql(sql, **tables)

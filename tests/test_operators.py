@@ -139,13 +139,27 @@ def test_csv_round_trip_is_lossless(spark, scratch_dir):
     assert multiset(map(tuple, back.collect())) == multiset(map(tuple, who.collect()))
 
 
-def test_csv_header_is_matched_by_name(spark, scratch_dir):
+def test_csv_columns_are_matched_by_header_name(spark, scratch_dir):
     path = f"{scratch_dir}/swapped.csv"
     with open(path, "w") as fh:
-        fh.write("b,a\n2,1\n")
+        fh.write("b,other,a\n2,x,1\n")
     schema = spark.createDataFrame([], "a long, b long").schema
+    assert [tuple(r) for r in feeds.read_csv(spark, path, schema).collect()] == [(1, 2)]
+    with pytest.raises(ValueError, match="no column c"):
+        feeds.read_csv(spark, path, spark.createDataFrame([], "a long, c long").schema)
     with pytest.raises(Exception):
-        feeds.read_csv(spark, path, schema).collect()
+        feeds.read_csv(spark, path, spark.createDataFrame([], "other long").schema).collect()
+
+
+def test_csv_keeps_awkward_text_and_full_precision(spark, scratch_dir):
+    from panelkit.plans.landed_files import land_csv
+    texts = ["NA", "007", " outer spaces ", 'say "hi"', '"', '""', "a,b", "two\nlines", "dos\r\nlines", "old\rmac", "back\\slash",
+             'end\\"', "é ü 日本", "#", "null", "'", "\t", None]
+    rows = [(t, 0.1 + i / 3, i, dt.date(2020, 1, 1 + i)) for i, t in enumerate(texts)] + [(None, None, None, None)] * 2
+    df = spark.createDataFrame(rows, "t string, x double, n long, d date")
+    back = land_csv(df.union(df.limit(1).withColumn("t", F.lit(""))), f"{scratch_dir}/awkward")
+    assert back.columns == df.columns
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows + [(None, *rows[0][1:])], key=str)
 
 
 def test_json_array_snapshot_and_query(spark, scratch_dir):
@@ -157,7 +171,7 @@ def test_json_array_snapshot_and_query(spark, scratch_dir):
     sinks.write_snapshot(df.withColumn("_id", F.lit(1)), f"{scratch_dir}/snap")
     back = sinks.read_snapshot(spark, f"{scratch_dir}/snap")
     assert back.columns == ["name", "alpha-2"]
-    out = sinks.query_tables(spark, "SELECT count(*) AS n FROM c WHERE `alpha-2` IS NOT NULL", {"c": back})
+    out = sinks.query_tables(spark, "SELECT count(*) AS n FROM {c} WHERE `alpha-2` IS NOT NULL", {"c": back})
     assert out.first().n == 1
 
 
