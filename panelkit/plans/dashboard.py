@@ -16,6 +16,7 @@ from panelkit.functions.dates import date_to_text
 from panelkit.operators.densify import entity_date_grid
 from panelkit.operators.frames import pad_frames, prefix_frames
 from panelkit.operators.windows import interpolate_linear
+from panelkit.plans.common import job_warehouse
 from panelkit.plans.extracts import cases_extract_frame, vaccination_extract_frame
 from panelkit.sources.feeds import feeds
 
@@ -26,10 +27,9 @@ TREND_ANCHOR = "ARV"
 COMPARISON_CODES = ("ARV", "NLV")
 
 
-def build_map_frames(extract: DataFrame, measure: str, day: str, labeller: bins.BinSpec | Callable[[Column], Column],
-                     interpolate: bool = False, entity: str = "Country_code",
-                     name: str = "Country_name") -> DataFrame:
-    """Bin one measure per entity and day, then pad every day with every observed bin.
+def build_map_rows(extract: DataFrame, measure: str, day: str, labeller: bins.BinSpec | Callable[[Column], Column],
+                   interpolate: bool = False, entity: str = "Country_code", name: str = "Country_name") -> DataFrame:
+    """Bin one measure per entity and day.
 
     ``labeller`` is a :class:`~panelkit.functions.bins.BinSpec` or any
     ``Column -> Column`` function. With ``interpolate``, gaps of the measure
@@ -40,57 +40,61 @@ def build_map_frames(extract: DataFrame, measure: str, day: str, labeller: bins.
         df = interpolate_linear(df, entity, [day, F.col(measure).asc_nulls_first()], measure, "__filled")
         df = df.withColumn(measure, F.col("__filled")).drop("__filled")
     label = labeller.label if isinstance(labeller, bins.BinSpec) else labeller
-    rows = df.select(date_to_text(day).alias(day), entity, name, measure, label(F.col(measure)).alias("category"))
-    return pad_frames(rows, day, "category")
+    return df.select(date_to_text(day).alias(day), entity, name, measure, label(F.col(measure)).alias("category"))
+
+
+def store_map_frames(spark: SparkSession, source_dir: str, measure: str) -> DataFrame:
+    """Store the binned rows of one map measure and pad every day with every observed bin.
+
+    Padding needs the observed days and bins besides the rows themselves. It
+    reads them from the stored rows, so the fact is built once.
+    """
+    doses = "vaccine" in measure
+    extract = (vaccination_extract_frame if doses else cases_extract_frame)(spark, source_dir)
+    day = "date" if doses else "Date_reported"
+    rows = build_map_rows(extract, measure, day, bins.PRESETS[measure], interpolate=measure.startswith("cumulative_vaccine"))
+    stored = job_warehouse(spark, source_dir, "map_frames").replace(rows, measure)
+    return pad_frames(stored, day, "category")
 
 
 def map_frames_new_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Animated-map rows of new cases per million in bins, padded per day."""
-    return build_map_frames(cases_extract_frame(spark, source_dir), "New_cases_per_million", "Date_reported",
-                            bins.NEW_CASES_PER_MILLION)
+    return store_map_frames(spark, source_dir, "New_cases_per_million")
 
 
 def map_frames_case_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Animated-map rows of weekly case growth in percent bins, padded per day."""
-    return build_map_frames(cases_extract_frame(spark, source_dir), "Weekly_pct_growth_cases", "Date_reported",
-                            bins.WEEKLY_GROWTH_CASES)
+    return store_map_frames(spark, source_dir, "Weekly_pct_growth_cases")
 
 
 def map_frames_death_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Animated-map rows of weekly death growth in percent bins, padded per day."""
-    return build_map_frames(cases_extract_frame(spark, source_dir), "Weekly_pct_growth_deaths", "Date_reported",
-                            bins.WEEKLY_GROWTH_DEATHS)
+    return store_map_frames(spark, source_dir, "Weekly_pct_growth_deaths")
 
 
 def map_frames_cumulative_doses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Animated-map rows of cumulative doses per hundred, gaps filled per country, binned and padded."""
-    return build_map_frames(vaccination_extract_frame(spark, source_dir),
-                            "cumulative_vaccine_doses_administered_per_hundred", "date",
-                            bins.CUMULATIVE_DOSES_PER_HUNDRED, interpolate=True)
+    return store_map_frames(spark, source_dir, "cumulative_vaccine_doses_administered_per_hundred")
 
 
 def map_frames_cumulative_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Animated-map rows of cumulative cases per million in bins, padded per day."""
-    return build_map_frames(cases_extract_frame(spark, source_dir), "Cumulative_cases_per_million", "Date_reported",
-                            bins.CUMULATIVE_CASES_PER_MILLION)
+    return store_map_frames(spark, source_dir, "Cumulative_cases_per_million")
 
 
 def map_frames_cumulative_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Animated-map rows of cumulative deaths per million in bins, padded per day."""
-    return build_map_frames(cases_extract_frame(spark, source_dir), "Cumulative_deaths_per_million", "Date_reported",
-                            bins.CUMULATIVE_DEATHS_PER_MILLION)
+    return store_map_frames(spark, source_dir, "Cumulative_deaths_per_million")
 
 
 def map_frames_new_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Animated-map rows of new deaths per million in bins, padded per day."""
-    return build_map_frames(cases_extract_frame(spark, source_dir), "New_deaths_per_million", "Date_reported",
-                            bins.NEW_DEATHS_PER_MILLION)
+    return store_map_frames(spark, source_dir, "New_deaths_per_million")
 
 
 def map_frames_new_doses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Animated-map rows of new doses per hundred in bins, padded per day (no gap filling)."""
-    return build_map_frames(vaccination_extract_frame(spark, source_dir),
-                            "new_vaccine_doses_administered_per_hundred", "date", bins.NEW_DOSES_PER_HUNDRED)
+    return store_map_frames(spark, source_dir, "new_vaccine_doses_administered_per_hundred")
 
 
 def build_trend_series(extract: DataFrame, names, measure: str = TREND_MEASURE, anchor: str = TREND_ANCHOR,

@@ -12,18 +12,18 @@ provides the dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit import schemas
-from panelkit.functions.dates import week_start
+from panelkit.functions.dates import parse_yyyymmdd, week_start
 from panelkit.plans.dimensions import build_population_dim
-from panelkit.plans.facts import build_cases_fact
-from panelkit.plans.policy import JURISDICTION, build_policy_change_events
-from panelkit.plans.vaccination import FEED_COLUMNS, build_latest_vaccination_status
+from panelkit.plans.facts import WEEK, build_cases_fact
+from panelkit.plans.policy import JURISDICTION, STRINGENCY, build_policy_change_events
+from panelkit.plans.vaccination import CUM_DOSES, FEED_COLUMNS
 from panelkit.session import job_output_dir
 from panelkit.sources.feeds import feed_path, feeds
-from panelkit.streaming.maintained import BUCKET, MaintainedTable, UpsertTable, run_stream
+from panelkit.streaming.maintained import SERIES, DistinctTable, SeriesTable, UpsertTable, run_stream
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -71,30 +71,35 @@ def job_feed(job: str) -> str:
             "stream_policy_change_events": "policy_daily"}[job]
 
 
-# Hash buckets of a maintained table: the unit a batch recomputes and replaces.
-# More buckets make small late batches cheaper; each bucket is one folder.
-DEFAULT_BUCKETS = 64
+# Hash buckets of a maintained table: a batch rewrites those of its keys.
+# More buckets make small late batches cheaper; each is a folder (one per year for series).
+DEFAULT_BUCKETS = 16
 
 
 def cases_fact_table(spark: SparkSession, source_dir: str, log: str, table: str,
-                     buckets: int = DEFAULT_BUCKETS) -> MaintainedTable:
-    """Cases fact maintained per country-code bucket; dimensions come from ``source_dir``."""
+                     buckets: int = DEFAULT_BUCKETS) -> SeriesTable:
+    """Cases fact maintained per country and day; dimensions come from ``source_dir``.
+
+    A week's growth compares a seven-row sum with the one seven rows earlier, so a
+    report reaches the thirteen rows after it.
+    """
     f = feeds(spark, source_dir)
     codes, population = f.country_codes, build_population_dim(f.population_wide)
 
     def compute(rows: DataFrame) -> DataFrame:
-        return build_cases_fact(rows, codes, population, carry=(BUCKET,))
+        return build_cases_fact(rows, codes, population, carry=(SERIES,))
 
-    return MaintainedTable(log, table, ["Country_code"], compute, buckets)
+    return SeriesTable(log, table, ["Country_code"], F.col("Date_reported"), "Date_reported", 2 * WEEK - 1, compute,
+                       buckets=buckets)
 
 
 def stream_cases_fact(spark: SparkSession, source_dir: str, stream_path: str | None = None,
                       max_files_per_trigger: int = 1, output_dir: str | None = None,
-        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Keep the cases fact current from the case feed read as a stream."""
     src, ckpt, log, out = _locations(spark, source_dir, "stream_cases_fact", stream_path, output_dir)
     table = cases_fact_table(spark, source_dir, log, out, buckets)
-    run_stream(spark, read_feed_stream(spark, src, "who_daily", max_files_per_trigger), table, ckpt)
+    run_stream(read_feed_stream(spark, src, "who_daily", max_files_per_trigger), table.process_batch, ckpt)
     return table.read(spark)
 
 
@@ -120,44 +125,57 @@ def stream_weekly_case_totals(spark: SparkSession, source_dir: str, stream_path:
     use_rocksdb_state(spark)
     table = UpsertTable(out, ["Country_code", "week_start"], buckets)
     totals = weekly_totals(read_feed_stream(spark, src, "who_daily", max_files_per_trigger))
-    query = (totals.writeStream.outputMode("update").foreachBatch(table.merge_batch)
-                   .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_stream(totals, table.merge_batch, ckpt, mode="update")
     return table.read(spark)
 
 
+def daily_status(reports: DataFrame) -> DataFrame:
+    """Per location and day, the largest cumulative doses and persons reported."""
+    known = F.col("location_key").isNotNull() & F.coalesce(CUM_DOSES, "cumulative_persons_vaccinated").isNotNull()
+    return reports.where(known).groupBy("location_key", "date").agg(
+        F.max(CUM_DOSES).alias("cumulative_doses"), F.max("cumulative_persons_vaccinated").alias("cumulative_persons"))
+
+
+def latest_status(days: DataFrame) -> DataFrame:
+    """Each location's latest day with doses, and later days that may still get some; older days can't matter again."""
+    merged = days.groupBy("_bucket", "location_key", "date").agg(
+        F.max("cumulative_doses").alias("cumulative_doses"), F.max("cumulative_persons").alias("cumulative_persons"))
+    latest = F.max(F.when(F.col("cumulative_doses").isNotNull(), F.col("date"))).over(Window.partitionBy("location_key"))
+    merged = merged.withColumn("__latest", latest)
+    return merged.where(F.col("__latest").isNull() | (F.col("date") >= F.col("__latest"))).drop("__latest")
+
+
 def stream_latest_vaccination_status(spark: SparkSession, source_dir: str, stream_path: str | None = None,
                                      max_files_per_trigger: int = 1, output_dir: str | None = None,
-        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Upsert each location's latest cumulative doses into a status table; older late rows never win."""
-    src, ckpt, log, out = _locations(spark, source_dir, "stream_latest_vaccination_status", stream_path, output_dir)
-    table = MaintainedTable(log, out, ["location_key"], build_latest_vaccination_status, buckets)
-    run_stream(spark, read_feed_stream(spark, src, "vaccination_daily", max_files_per_trigger), table, ckpt)
-    return table.read(spark)
+    src, ckpt, _, out = _locations(spark, source_dir, "stream_latest_vaccination_status", stream_path, output_dir)
+    table = UpsertTable(out, ["location_key"], buckets, latest_status)
+    run_stream(read_feed_stream(spark, src, "vaccination_daily", max_files_per_trigger),
+               lambda batch, batch_id: table.merge_batch(daily_status(batch), batch_id), ckpt)
+    return table.read(spark).where(F.col("cumulative_doses").isNotNull()).select(
+        "location_key", F.col("date").alias("as_of_date"), "cumulative_doses", "cumulative_persons")
 
 
 def stream_policy_change_events(spark: SparkSession, source_dir: str, stream_path: str | None = None,
                                 max_files_per_trigger: int = 1, output_dir: str | None = None,
-        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Emit stringency change events, correcting events whose previous value a late row changes."""
+                                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Emit stringency change events, correcting events whose previous value a late row changes.
+
+    A reading reaches the next one of its jurisdiction and no further.
+    """
     src, ckpt, log, out = _locations(spark, source_dir, "stream_policy_change_events", stream_path, output_dir)
-    table = MaintainedTable(log, out, JURISDICTION, build_policy_change_events, buckets)
-    run_stream(spark, read_feed_stream(spark, src, "policy_daily", max_files_per_trigger), table, ckpt)
+    table = SeriesTable(log, out, JURISDICTION, parse_yyyymmdd("Date"), "Date", 1, build_policy_change_events,
+                        F.col(STRINGENCY).isNotNull(), buckets)
+    run_stream(read_feed_stream(spark, src, "policy_daily", max_files_per_trigger), table.process_batch, ckpt)
     return table.read(spark)
 
 
 def stream_distinct_vaccination_reports(spark: SparkSession, source_dir: str, stream_path: str | None = None,
                                         max_files_per_trigger: int = 1, output_dir: str | None = None) -> DataFrame:
-    """Append vaccination rows not seen in any earlier batch to a clean table.
-
-    Structured Streaming's ``dropDuplicates`` over all columns keeps the seen
-    rows in the state store (RocksDB unless the session names another
-    provider) and the file sink commits each batch exactly once.
-    """
+    """Append vaccination rows not seen in any earlier batch to a clean table."""
     src, ckpt, _, out = _locations(spark, source_dir, "stream_distinct_vaccination_reports", stream_path, output_dir)
-    use_rocksdb_state(spark)
+    table = DistinctTable(out, "date")
     stream = read_feed_stream(spark, src, "vaccination_daily", max_files_per_trigger).select(*FEED_COLUMNS)
-    query = (stream.dropDuplicates().writeStream.format("parquet").option("path", out)
-                   .option("checkpointLocation", ckpt).outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.schema(schemas.VACCINATION_DAILY).parquet(out)
+    run_stream(stream, table.append_batch, ckpt)
+    return table.read(spark)

@@ -89,3 +89,59 @@ def test_stream_matches_batch(spark, scratch_dir, name, feed, batch):
     got = run(spark, src, stream_path=feed_dir, output_dir=os.path.join(scratch_dir, "o"))
     want = batch(feeds(spark, src).read(feed))
     assert rows(got.select(*want.columns)) == rows(want)
+
+
+def files_by_partition(table):
+    return {os.path.relpath(folder, table): sorted(f for f in names if f.endswith(".parquet"))
+            for folder, _, names in os.walk(table) if "_year=" in folder}
+
+
+def test_a_late_report_rewrites_only_its_country_and_year(spark, scratch_dir):
+    src = data_dir("sf0.001")
+    f = feeds(spark, src)
+    out = os.path.join(scratch_dir, "table")
+    table = jobs.cases_fact_table(spark, src, os.path.join(scratch_dir, "log"), out)
+    late = f.who_daily.where("Country_code = 'AV' and Date_reported = '2021-03-01'")
+    table.process_batch(f.who_daily.subtract(late), 0)
+    before = files_by_partition(out)
+    table.process_batch(late, 1)
+    after = files_by_partition(out)
+    changed = [p for p in after if after[p] != before.get(p)]
+    assert len(changed) == 1 and changed[0].endswith("_year=2021") and len(before) > 20
+    # A replay of the same batch changes no result.
+    table.process_batch(late, 1)
+    assert rows(table.read(spark)) == rows(facts.build_cases_fact(
+        f.who_daily.subtract(late).union(late), f.country_codes, build_population_dim(f.population_wide)))
+
+
+def test_an_event_that_a_late_reading_undoes_disappears(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from panelkit.functions.dates import parse_yyyymmdd
+    from panelkit.streaming.maintained import SeriesTable
+
+    def policy_rows(*readings):
+        return spark.createDataFrame([("XX", None, "NAT_TOTAL", day, value) for day, value in readings],
+                                     "CountryCode string, RegionCode string, Jurisdiction string, Date int, "
+                                     "StringencyIndex_Average double")
+
+    table = SeriesTable(f"{scratch_dir}/log", f"{scratch_dir}/events", policy.JURISDICTION, parse_yyyymmdd("Date"), "Date", 1,
+                        policy.build_policy_change_events, F.col(policy.STRINGENCY).isNotNull())
+    table.process_batch(policy_rows((20201230, 10.0), (20210105, 20.0), (20210106, None), (20210107, 20.0)), 0)
+    assert [(r.previous, r.current) for r in table.read(spark).collect()] == [(10.0, 20.0)]
+    table.process_batch(policy_rows((20201231, 20.0)), 1)
+    assert [(str(r.Date), r.previous, r.current) for r in table.read(spark).collect()] == [("2020-12-31", 10.0, 20.0)]
+    table.process_batch(policy_rows((20210108, None)), 2)
+    assert table.read(spark).count() == 1
+
+
+def test_status_joins_doses_and_persons_of_one_day_from_different_batches(spark, scratch_dir):
+    from panelkit.streaming.maintained import UpsertTable
+
+    columns = "location_key string, date string, cumulative_vaccine_doses_administered long, cumulative_persons_vaccinated long"
+    table = UpsertTable(f"{scratch_dir}/status", ["location_key"], combine=jobs.latest_status)
+    batches = [[("a", "2021-01-05", None, 7), ("a", "2021-01-01", 1, 1), ("b", "2021-01-01", 5, None), (None, "2021-01-01", 5, 5)],
+               [("a", "2021-01-05", 9, None), ("a", "2021-01-03", 99, 99)], [("a", "2021-01-04", 50, 50)]]
+    for i, batch in enumerate(batches):
+        table.merge_batch(jobs.daily_status(spark.createDataFrame(batch, columns)), i)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", "2021-01-05", 9, 7), ("b", "2021-01-01", 5, None)]
