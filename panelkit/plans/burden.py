@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.bins import CUMULATIVE_DOSES_PER_HUNDRED
+from panelkit.functions.dates import parse_yyyymmdd
 from panelkit.functions.numeric import per_capita, safe_ratio
 from panelkit.operators.asof import latest_on_or_before
+from panelkit.operators.densify import densify_panel
 from panelkit.operators.lookups import attach_population, code_lookup, convert_codes
 from panelkit.plans.dimensions import POPULATION_CARRY_YEAR, build_population_dim
+from panelkit.plans.facts import cases_fact_frame, vaccination_fact_frame
+from panelkit.plans.policy import national_stringency, pearson
+from panelkit.schemas import POLICY_INDICATORS
 from panelkit.sources.feeds import feeds
 
 CUM_DOSES = "cumulative_vaccine_doses_administered"
@@ -58,12 +63,16 @@ def weekly_sums(who_daily: DataFrame, missing: int = 0) -> DataFrame:
     """Per country and calendar day ``day``: cases and deaths of the seven days ending on it.
 
     A day's figure is the largest non-negative one of its rows. A sum is null if
-    more than ``missing`` of its days have none. Rows exist for days with a report only.
+    more than ``missing`` of its days have none. Days without a report have rows only
+    if some may be missing, since only then can their week have a sum.
     """
     daily = (who_daily.where(F.col("Country_code").isNotNull()).repartition("Country_code")
              .groupBy("Country_code", "Date_reported")
-             .agg(*(F.max(F.when(F.col(f"New_{c}") >= 0, F.col(f"New_{c}"))).alias(c) for c in ("cases", "deaths")))
-             .withColumn("day", F.unix_date("Date_reported")))
+             .agg(*(F.max(F.when(F.col(f"New_{c}") >= 0, F.col(f"New_{c}"))).alias(c) for c in ("cases", "deaths"))))
+    if missing:
+        span = who_daily.agg(F.struct(F.min("Date_reported").alias("lo"), F.max("Date_reported").alias("hi"))).scalar()
+        daily = densify_panel(daily, "Country_code", "Date_reported", span["lo"], F.date_add(span["hi"], missing))
+    daily = daily.withColumn("day", F.unix_date("Date_reported"))
     week = Window.partitionBy("Country_code").orderBy("day").rangeBetween(1 - WEEK, 0)
     return daily.withColumns({f"weekly_{c}": F.when(F.count(c).over(week) >= WEEK - missing, F.sum(c).over(week))
                               for c in ("cases", "deaths")})
@@ -83,11 +92,9 @@ def build_death_delay(who_daily: DataFrame, longest: int = LONGEST_DELAY, least_
              .select("Country_code", "day", F.col("weekly_cases").alias("c"), F.explode("later").alias("later"))
              .select("Country_code", (F.col("later.day") - F.col("day")).alias("delay_days"), "c",
                      F.col("later.weekly_deaths").alias("d")))
-    # Unlike corr, this gives null instead of an error where one side is constant.
-    correlation = safe_ratio(F.covar_pop("c", "d"), F.stddev_pop("c") * F.stddev_pop("d"))
     varies = (F.min("c") < F.max("c")) & (F.min("d") < F.max("d"))
     delays = (pairs.groupBy("Country_code", "delay_days")
-              .agg(correlation.alias("correlation"), F.count(F.lit(1)).alias("pairs"),
+              .agg(pearson("c", "d").alias("correlation"), F.count(F.lit(1)).alias("pairs"),
                    safe_ratio(F.sum("d"), F.sum("c")).alias("fatality"), varies.alias("varies"))
               .where(F.col("varies") & (F.col("pairs") >= least_pairs)))
     closest = F.struct(F.round("correlation", 12), -F.col("delay_days"))
@@ -99,3 +106,67 @@ def build_death_delay(who_daily: DataFrame, longest: int = LONGEST_DELAY, least_
 def death_delay_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days by which each country's deaths trailed its cases, and the share of cases that ended in death."""
     return build_death_delay(feeds(spark, source_dir).who_daily)
+
+
+def build_burden_around_policy_steps(policy: DataFrame, who_daily: DataFrame, country_codes: DataFrame,
+                                     before: int = 14, after: int = 42) -> DataFrame:
+    """Median ratio of weekly cases and deaths, from ``before`` days before to ``after`` days after a level was raised.
+
+    A step is a day whose national level exceeds that of the day before. Each
+    ratio compares a day with the day of the step in the same country. Steps are few;
+    each meets only the days around it, by country.
+    """
+    levels = (policy.where(F.col("Jurisdiction") == "NAT_TOTAL").withColumn("day", F.unix_date(parse_yyyymmdd("Date")))
+              .groupBy("CountryCode", "day").agg(*(F.max(c).alias(c) for c in POLICY_INDICATORS)))
+    yesterday = Window.partitionBy("CountryCode").orderBy("day").rangeBetween(-1, -1)
+    levels = levels.withColumns({f"__{c}": F.max(c).over(yesterday) for c in POLICY_INDICATORS})
+    raised = F.array_compact(F.array(*(F.when(F.col(c) > F.col(f"__{c}"), F.lit(c)) for c in POLICY_INDICATORS)))
+    steps = levels.select("CountryCode", "day", F.explode(raised).alias("indicator"))
+    alpha_3 = country_codes.select(F.col("alpha_2").alias("Country_code"), F.col("alpha_3").alias("CountryCode"))
+    weekly = weekly_sums(who_daily, missing=1).select("Country_code", "day", "weekly_cases", "weekly_deaths")
+    around = Window.partitionBy("Country_code").orderBy("day").rangeBetween(-before, after)
+    weekly = weekly.withColumn("around", F.collect_list(F.struct("day", "weekly_cases", "weekly_deaths")).over(around))
+    pairs = (steps.join(weekly.join(alpha_3, "Country_code"), ["CountryCode", "day"])
+             .select("indicator", "day", "weekly_cases", "weekly_deaths", F.explode("around").alias("then")))
+    ratios = pairs.select("indicator", (F.col("then.day") - F.col("day")).alias("offset_days"), *(
+        F.when(F.col(f"weekly_{c}") > 0, F.col(f"then.weekly_{c}") / F.col(f"weekly_{c}")).alias(c) for c in ("cases", "deaths")))
+    return ratios.groupBy("indicator", "offset_days").agg(
+        F.count("cases").alias("case_steps"), F.median("cases").alias("cases_ratio"),
+        F.count("deaths").alias("death_steps"), F.median("deaths").alias("deaths_ratio")).where("case_steps > 0")
+
+
+def burden_around_policy_steps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How weekly cases and deaths ran before and after countries raised each policy level."""
+    f = feeds(spark, source_dir)
+    return build_burden_around_policy_steps(f.policy_daily, f.who_daily, f.country_codes)
+
+
+def latest_value(fact: DataFrame, day: str, value: str, name: str) -> DataFrame:
+    """Each country's non-null ``value`` on its latest day with one, the largest if rows differ."""
+    latest = F.max(F.when(F.col(value).isNotNull(), F.struct(F.col(day), F.col(value).alias("value"))))
+    return fact.groupBy("Country_code").agg(latest["value"].alias(name))
+
+
+def build_country_scorecard(country_codes: DataFrame, cases_fact: DataFrame, vaccination_fact: DataFrame,
+                            policy: DataFrame) -> DataFrame:
+    """Latest cases, deaths and doses relative to population of every listed country, with ranks and mean stringency."""
+    out = country_codes.select(F.col("name").alias("Country_name"), F.col("alpha_3").alias("Country_code"))
+    cases = latest_value(cases_fact, "Date_reported", "Cumulative_cases_per_million", "cases_per_million")
+    deaths = latest_value(cases_fact, "Date_reported", "Cumulative_deaths_per_million", "deaths_per_million")
+    doses = latest_value(vaccination_fact, "date", f"{CUM_DOSES}_per_hundred", "doses_per_hundred")
+    stringency = national_stringency(policy).groupBy("Country_code").agg(F.avg("s").alias("mean_stringency"))
+    for part in (cases, deaths, doses, stringency):
+        out = out.join(part, "Country_code", "left")
+    # One row per country: the ranking window holds no more than the country list.
+    ranks = {f"{m}_rank": F.when(F.col(c).isNotNull(), F.rank().over(Window.orderBy(F.col(c).desc_nulls_last())))
+             for m, c in (("cases", "cases_per_million"), ("deaths", "deaths_per_million"), ("doses", "doses_per_hundred"))}
+    return out.withColumns(ranks).select("Country_name", "Country_code", "cases_per_million", "cases_rank",
+                                         "deaths_per_million", "deaths_rank", "doses_per_hundred", "doses_rank",
+                                         "mean_stringency")
+
+
+def country_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All countries ranked by cases, deaths and vaccinations relative to population."""
+    f = feeds(spark, source_dir)
+    return build_country_scorecard(f.country_codes, cases_fact_frame(spark, source_dir),
+                                   vaccination_fact_frame(spark, source_dir), f.policy_daily)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.numeric import safe_ratio
 from panelkit.functions.dates import parse_yyyymmdd, week_start
 from panelkit.operators.periods import consecutive_runs
 from panelkit.operators.windows import previous_reported
@@ -30,8 +31,8 @@ def _national(policy: DataFrame) -> DataFrame:
 
 
 def pearson(x: str, y: str) -> Column:
-    """Pearson correlation, null when either side has zero variance."""
-    return F.when((F.var_pop(x) > 0) & (F.var_pop(y) > 0), F.corr(x, y))
+    """Pearson correlation, null where a side is constant (``corr`` would divide by zero there)."""
+    return safe_ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
 
 
 def build_policy_indicator_long(policy: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.codes import country_of_key, key_level, parent_key
@@ -79,18 +79,23 @@ def interpolate_cumulative_doses_all_locations(spark: SparkSession, source_dir:
     return build_interpolated_cumulative_doses(_feed(spark, source_dir))
 
 
-def build_subnational_panel(feed: DataFrame, start: str = VACCINATION_START, periods: int = WEEK) -> DataFrame:
-    """Every location on a dense daily grid with weekly sums and week-on-week growth."""
+def build_subnational_panel(feed: DataFrame, start: str = VACCINATION_START, periods: int = WEEK,
+                            end: Column | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every location on a dense daily grid with weekly sums and week-on-week growth.
+
+    The grid ends on the feed's latest day unless ``end`` names another; ``carry``
+    names extra feed columns to keep.
+    """
     new_cols = [f"new_{m}" for m in VACCINATION_MEASURES]
-    df = _keyed(feed).select("date", "location_key", *new_cols)
-    df = densify_panel(df, "location_key", "date", start)
+    df = _keyed(feed).select("date", "location_key", *new_cols, *carry)
+    df = densify_panel(df, "location_key", "date", start, end)
     df = null_negatives(df, new_cols)
-    order = ["date", *[F.col(c).asc_nulls_first() for c in new_cols]]
+    order = ["date", *[F.col(c).asc_nulls_first() for c in (*new_cols, *carry)]]
     df = rolling_sum(df, "location_key", order, {f"Weekly_{m}": f"new_{m}" for m in VACCINATION_MEASURES}, periods)
     df = pct_growth(df, "location_key", order,
                     {f"Weekly_pct_growth_{m}": f"Weekly_{m}" for m in VACCINATION_MEASURES}, periods)
     return df.select("location_key", "date", *new_cols, *[f"Weekly_{m}" for m in VACCINATION_MEASURES],
-                     *[f"Weekly_pct_growth_{m}" for m in VACCINATION_MEASURES])
+                     *[f"Weekly_pct_growth_{m}" for m in VACCINATION_MEASURES], *carry)
 
 
 def subnational_vaccination_panel(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -61,6 +61,8 @@ INDICATOR_WIDE = _fields([
     ("economy", S), ("Country", S), ("YR2019", D), ("YR2020", D), ("YR2021", D), ("YR2022", D),
 ])
 
+LOCATION_POPULATION = _fields([("location_key", S), ("population", L)])
+
 FEEDS = {
     "country_codes": COUNTRY_CODES,
     "who_daily": WHO_DAILY,

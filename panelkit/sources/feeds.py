@@ -101,6 +101,11 @@ class Feeds:
     def gdp_growth_wide(self) -> DataFrame:
         return self.read("gdp_growth_wide")
 
+    @property
+    def location_population(self) -> DataFrame:
+        """Populations of sub-national locations, which only the regional reports need."""
+        return read_parquet_feed(self.spark, feed_path(self.source_dir, "location_population"), schemas.LOCATION_POPULATION)
+
 
 def feeds(spark: SparkSession, source_dir: str) -> Feeds:
     return Feeds(spark, source_dir)

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 FEED_NAMES = ["country_codes", "who_daily", "vaccination_daily", "policy_daily",
-              "population_wide", "gdp_growth_wide"]
+              "population_wide", "gdp_growth_wide", "location_population"]
 
 
 def data_dir(scale: str) -> str:

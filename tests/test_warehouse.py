@@ -6,7 +6,7 @@ import pytest
 
 from panelkit import oracle, schemas
 from panelkit.plans.warehouse import run_typed_load
-from tests.compare import assert_same_rows, data_dir, duck, duck_rows
+from tests.compare import FEED_NAMES, assert_same_rows, data_dir, duck, duck_rows
 
 # Candidate rows of each fact, reduced to the columns it uses.
 CANDIDATES = {
@@ -23,7 +23,7 @@ def usable_feeds(source_dir, folder):
     """Write the feeds without rows that break a key, for the facts' SQL to read."""
     con = duck(source_dir)
     os.makedirs(folder)
-    for name in schemas.FEEDS:
+    for name in FEED_NAMES:
         sql = f"SELECT * FROM {name}"
         if name in CANDIDATES:
             rows, code, day, listed = CANDIDATES[name]
