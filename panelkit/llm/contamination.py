@@ -92,7 +92,7 @@ def _search(passages, width: int, slack: int):
     table = byte_table(lower=True, letters_only=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, names = passages.value
+        known, names = Passages(*passages.value[0]), passages.value[1]
         lengths = (known.windows >= 0).sum(axis=1)
         links = np.searchsorted(known.window_of, np.arange(len(known.windows) + 1))
         for batch in batches:
@@ -165,7 +165,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, text: str = "text", it
     blocks = (names.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BLOCK_BYTES + 1
     for block in range(blocks):
         part = names.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == block).toArrow()
-        known = (passages_of(part["text"].combine_chunks(), width), part["name"].to_pylist())
+        # Broadcasts name classes instead of carrying them, so only plain values go in.
+        known = (tuple(passages_of(part["text"].combine_chunks(), width)), part["name"].to_pylist())
         if block:
             found = found.checkpoint()
         found = found.mapInArrow(_search(docs.sparkSession.sparkContext.broadcast(known), width, slack), row)

@@ -21,18 +21,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 #: Elements that never hold main text.
-DROPPED = frozenset("head title script style noscript template nav header footer aside form button select textarea "
+DROPPED = frozenset("head title script style noscript template nav header footer aside button select textarea "
                     "iframe svg canvas object menu dialog".split())
-#: Words in a class or id that mark the same kinds of block.
+#: Elements that may stand in a page's head; any other one ends it.
+HEAD = frozenset("head title meta link script style base noscript template".split())
+#: Words in a class or id that mark the same kinds of element.
 DROPPED_NAMES = frozenset("ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice "
                           "nav navbar navigation menu breadcrumb breadcrumbs sidebar header footer comment comments reply "
                           "replies share sharing social related newsletter subscribe popup modal".split())
 ARTICLE = frozenset(("article", "main"))
 #: Elements whose edges end a line of text.
 BLOCKS = frozenset("address article blockquote body caption center dd details div dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr "
-                   "html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()) | DROPPED
+                   "html li main ol p pre section summary table tbody td tfoot th thead tr ul form".split()) | DROPPED
+#: A class that begins so tells what a page has or lacks, not what its element is.
+_STATES = frozenset("no not has with without is hide show".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NAMES = re.compile(r"[a-z]+")
+#: What markup says of an element's text: it may be main text, only a form speaks against it, or it is none.
+KEPT, IN_FORM, GONE = range(3)
+
+
+def is_named_away(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a class, id or role says that the element is no main text; those of the whole page don't count."""
+    if tag in ("html", "body", "main"):
+        return False
+    for attribute, value in attrs:
+        if attribute in ("class", "id", "role"):
+            for name in (value or "").lower().split():
+                words = _NAMES.findall(name)
+                if words and words[0] not in _STATES and not DROPPED_NAMES.isdisjoint(words):
+                    return True
+    return False
 
 
 class _Lines(HTMLParser):
@@ -41,7 +60,7 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[bool, str]] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        self.open: list[tuple[str, int, bool]] = []
         self.parts: list[str] = []
 
     def end_line(self) -> None:
@@ -50,26 +69,37 @@ class _Lines(HTMLParser):
         if text:
             self.lines.append((bool(self.open) and self.open[-1][2], text))
 
+    def leave(self, tag: str, unless: frozenset[str] = frozenset()) -> None:
+        """Close the innermost open ``tag`` with all inside it, unless an element of ``unless`` is open in it."""
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] == tag:
+                del self.open[i:]
+            elif self.open[i][0] not in unless:
+                continue
+            return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.parts.append(" ")
-        if tag not in BLOCKS:
-            return
-        self.end_line()
-        if tag in _VOID or tag == "p":
-            return
-        _, dropped, inside = self.open[-1] if self.open else ("", False, False)
-        names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in _NAMES.findall(v.lower())}
-        self.open.append((tag, dropped or tag in DROPPED or bool(names & DROPPED_NAMES), inside or tag in ARTICLE))
+        if tag not in HEAD:
+            self.leave("head")
+        if tag in BLOCKS:
+            self.end_line()
+            # A block ends the paragraph before it, whose end tag may be left out.
+            self.leave("p", unless=BLOCKS - {"p"})
+        _, dropped, inside = self.open[-1] if self.open else ("", KEPT, False)
+        if tag in ARTICLE and dropped == IN_FORM:
+            # A form may stand around a whole page.
+            dropped = KEPT
+        own = GONE if tag in DROPPED or is_named_away(tag, attrs) else IN_FORM if tag == "form" else KEPT
+        # Inside a dropped element every element counts, so that the right end tag ends it.
+        if tag not in _VOID and (own or dropped or (tag in BLOCKS and tag != "p")):
+            self.open.append((tag, max(dropped, own), inside or tag in ARTICLE))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in BLOCKS:
-            return
-        self.end_line()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        if tag in BLOCKS:
+            self.end_line()
+        self.leave(tag)
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):

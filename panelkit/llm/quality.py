@@ -96,10 +96,11 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     An input column named ``quality_score`` is dropped.
     """
     rest = [c for c in docs.columns if c not in (text, "quality_score")]
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    # Broadcasts name classes instead of carrying them, so only plain values go in.
+    shared = docs.sparkSession.sparkContext.broadcast((model.bad, model.good, tuple(model.curve)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bad, good, curve = shared.value
+        bad, good, curve = *shared.value[:2], Logistic(*shared.value[2])
         for batch in batches:
             texts = [(t or "").encode() for t in batch.column(1).to_pylist()]
             yield pa.record_batch([batch.column(0), pa.array(curve.probability(_shape(

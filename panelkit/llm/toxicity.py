@@ -147,10 +147,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     score. An input column named ``toxicity`` is replaced.
     """
     rest = [c for c in docs.columns if c not in (text, "toxicity")]
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    # Broadcasts name classes instead of carrying them, so only plain values go in.
+    shared = docs.sparkSession.sparkContext.broadcast((*model[:2], tuple(model.curve)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, exceptions, curve = shared.value
+        terms, exceptions, curve = *shared.value[:2], Logistic(*shared.value[2])
         matcher = Matcher(terms, exceptions)
         for batch in batches:
             for a, b in text_blocks(batch.column(1)):

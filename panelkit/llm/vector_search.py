@@ -55,7 +55,7 @@ def add_slices(slices: np.ndarray, query: np.ndarray) -> np.ndarray:
         size = np.maximum(sign * query, 0)
         for k in range(int(size.max(initial=0)).bit_length()):
             used = np.flatnonzero(size >> k & 1)
-            for b in range(slices.shape[1]):
+            for b in range(slices.shape[1] if len(used) else 0):
                 levels[b + k].append(turned[used, b])
     out, level = [], 0
     while levels and level <= max(levels):
