@@ -11,6 +11,7 @@ from panelkit.functions.numeric import per_capita, safe_ratio
 from panelkit.operators.asof import latest_on_or_before
 from panelkit.operators.densify import densify_panel
 from panelkit.operators.lookups import attach_population, code_lookup, convert_codes
+from panelkit.operators.waves import split_waves
 from panelkit.plans.dimensions import POPULATION_CARRY_YEAR, build_population_dim
 from panelkit.plans.facts import cases_fact_frame, vaccination_fact_frame
 from panelkit.plans.policy import national_stringency, pearson
@@ -170,3 +171,21 @@ def country_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     f = feeds(spark, source_dir)
     return build_country_scorecard(f.country_codes, cases_fact_frame(spark, source_dir),
                                    vaccination_fact_frame(spark, source_dir), f.policy_daily)
+
+
+def build_epidemic_waves(who_daily: DataFrame, least: int = 100) -> DataFrame:
+    """Waves of each country's weekly cases, with the cases and deaths of each.
+
+    One day of a week may lack a report. Waves follow each other without gaps from
+    the country's first report to its last.
+    """
+    span = who_daily.groupBy("Country_code").agg(F.min("Date_reported").alias("__from"), F.max("Date_reported").alias("__to"))
+    weekly = weekly_sums(who_daily, missing=1).join(span, "Country_code").where(
+        F.col("Date_reported").between(F.col("__from"), F.col("__to")))
+    waves = split_waves(weekly, "Country_code", "Date_reported", "weekly_cases", ["cases", "deaths"], least)
+    return waves.withColumnRenamed("height", "peak_weekly_cases")
+
+
+def epidemic_waves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The waves of each country's epidemic, to see how it spread and how waves compare."""
+    return build_epidemic_waves(feeds(spark, source_dir).who_daily)

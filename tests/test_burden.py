@@ -1,11 +1,15 @@
 """As-of lookups, delays and repaired totals on small series made up for the tests."""
 
 import datetime as dt
+import math
+import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from panelkit.operators.asof import latest_on_or_before
-from panelkit.plans.burden import build_death_delay
+from panelkit.operators.waves import wave_ends, wave_peaks
+from panelkit.plans.burden import build_death_delay, build_epidemic_waves
 from panelkit.plans.totals import build_daily_doses, build_repaired_totals
 
 
@@ -68,3 +72,30 @@ def test_repair_shuffles_the_feed_once(spark):
     feed = spark.createDataFrame([("x", day(0), 10)], "location_key string, date date, total long")
     plan = build_repaired_totals(feed, "total")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_waves_match_their_definition():
+    """Every peak by its definition, on short random series with unknown values and many ties."""
+    rng = random.Random(4)
+    for _ in range(400):
+        values = np.array([rng.choice([math.nan, *range(12)]) for _ in range(rng.randint(1, 25))], dtype=float)
+        expected = []
+        for p, top in enumerate(values):
+            higher = [q for q, v in enumerate(values) if v > top or (v == top and q < p)]
+            if top >= 3 and all(any(values[i] <= top / 2 for i in range(min(p, q) + 1, max(p, q))) for q in higher):
+                expected.append(p)
+        assert wave_peaks(values, 3) == expected
+        for (a, b), end in zip(zip(expected, expected[1:]), wave_ends(values, expected)):
+            assert end == max((-values[i], i) for i in range(a + 1, b) if values[i] == values[i])[1]
+
+
+def test_waves_of_a_country(spark):
+    shape = [0] * 10 + [50] * 10 + [1] * 20 + [90] * 10 + [0] * 10
+    rows = [("AA", day(i), c, c // 10) for i, c in enumerate(shape) if i != 30] + [("BB", day(i), 1, None) for i in range(60)]
+    frame = spark.createDataFrame(rows + rows[:9], "Country_code string, Date_reported date, New_cases long, New_deaths long")
+    first, second = build_epidemic_waves(frame).orderBy("wave").collect()
+    # Weeks without day 30 sum to six, less than the others of the valley; the last of them ends the wave.
+    assert (first.start_date, first.peak_date, first.end_date) == (day(0), day(16), day(36))
+    assert (first.peak_weekly_cases, first.cases, first.deaths) == (350, 516, 50)
+    assert (second.start_date, second.end_date) == (first.end_date + dt.timedelta(days=1), day(59))
+    assert (second.wave, second.peak_date, second.cases + first.cases) == (2, day(46), sum(shape) - 1)
