@@ -221,10 +221,11 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     """
     stays = _grouped(_texts(docs, key, text), width, percent).where(
         "n_shingles = 0 or key.text_key = least.text_key").select(
-        F.col("key.text_key").alias("_text_key"), (F.col("n_shingles") == 0).alias("_bare")).distinct()
-    found = docs.withColumn("_text_key", F.xxhash64(key, text)).join(stays, "_text_key")
-    copy = F.when(F.col("_bare"), F.monotonically_increasing_id())
-    return found.withColumn("_copy", copy).dropDuplicates(["_text_key", "_copy"]).select(*docs.columns)
+        F.col("key.text_key").alias("text_key"), (F.col("n_shingles") == 0).alias("bare")).distinct()
+    # The rows travel as one value, so none of their columns can clash with those used here.
+    found = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(key, text).alias("text_key")).join(stays, "text_key")
+    copy = F.when(F.col("bare"), F.monotonically_increasing_id())
+    return found.withColumn("copy", copy).dropDuplicates(["text_key", "copy"]).select("row.*")
 
 
 def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
