@@ -5,6 +5,11 @@ that still repeat are cut, documents that quote a benchmark go, and the rest is
 packed into training sequences. Every stage's result is stored as Parquet in the
 session's shared folder before the next one reads it, so a lost executor costs
 one stage at most.
+
+Documents have the columns doc_id, text and n_chars; any others pass through, whatever
+their names. Null and empty texts are neither toxic nor copies nor contaminated, and
+are packed as documents of one token. Rows repeated as a whole count as copies if
+they hold words. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,10 +28,20 @@ from panelkit.llm.toxicity import score_toxicity, train_toxicity_model
 from panelkit.session import shared_work_root
 
 
+def guarded(docs: DataFrame) -> DataFrame:
+    """Key and text of the documents, with all other columns in one, so their names can't clash with an operator's."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c not in ("doc_id", "text"))).alias("others"))
+
+
+def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Guarded rows with the columns of ``docs`` again."""
+    return rows.select(*(F.col(c) if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, learned from the folder's labels."""
     model = train_toxicity_model(docs, read_table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    return restored(score_toxicity(guarded(docs), model).where("toxicity < 0.5"), docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,14 +51,16 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that occur elsewhere; documents left without words go."""
-    cut = remove_repeated_spans(docs).where("removed_words = 0 or removed_words < total_words")
-    return cut.withColumn("n_chars", F.when(F.col("removed_words") > 0, F.length("text").cast(
-        docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))).select(*docs.columns)
+    cut = remove_repeated_spans(guarded(docs)).where("removed_words = 0 or removed_words < total_words")
+    size = F.when(F.col("removed_words") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
+    shortened = cut.withColumn("others", F.col("others").withField("n_chars", F.coalesce(size, F.col("others.n_chars"))))
+    return restored(shortened, docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
-    return find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("size(items) = 0").select(*docs.columns)
+    found = find_contamination(guarded(docs), read_table(spark, sf_dir, "benchmark"))
+    return restored(found.where("size(items) = 0"), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
