@@ -3,7 +3,8 @@
 from panelkit.plans.approximate import (approx_daily_dose_quantiles, approx_distinct_locations_per_country,
                                         approx_heavy_locations)
 from panelkit.plans.burden import (burden_around_policy_steps, burden_by_vaccination_level, country_scorecard,
-                                    death_delay_per_country, epidemic_waves)
+                                    death_delay_per_country, epidemic_waves,
+                                    vaccination_policy_effect)
 from panelkit.plans.cases_reports import (case_fatality_ratio, days_since_first_case, doubling_time,
                                           peak_week_per_country, region_weekly_totals, reporting_anomalies,
                                           rolling_mean, weekly_country_summary, weekly_top_countries)
@@ -78,5 +79,5 @@ __all__ = [
     "scan_indicator", "warehouse_query", "scan_csv", "scan_csv_feeds", "scan_json_array", "load_typed_warehouse",
     "burden_by_vaccination_level", "death_delay_per_country", "repair_cumulative_doses", "daily_doses_from_totals",
     "map_legend", "burden_around_policy_steps", "country_scorecard", "epidemic_waves", "national_vaccination_rollup",
-    "regional_coverage_gap", "subnational_vaccination_rates",
+    "regional_coverage_gap", "subnational_vaccination_rates", "vaccination_policy_effect",
 ]

@@ -11,6 +11,7 @@ from panelkit.functions.numeric import per_capita, safe_ratio
 from panelkit.operators.asof import latest_on_or_before
 from panelkit.operators.densify import densify_panel
 from panelkit.operators.lookups import attach_population, code_lookup, convert_codes
+from panelkit.operators.regression import fit_fixed_effects
 from panelkit.operators.waves import split_waves
 from panelkit.plans.dimensions import POPULATION_CARRY_YEAR, build_population_dim
 from panelkit.plans.facts import cases_fact_frame, vaccination_fact_frame
@@ -189,3 +190,33 @@ def build_epidemic_waves(who_daily: DataFrame, least: int = 100) -> DataFrame:
 def epidemic_waves(spark: SparkSession, source_dir: str) -> DataFrame:
     """The waves of each country's epidemic, to see how it spread and how waves compare."""
     return build_epidemic_waves(feeds(spark, source_dir).who_daily)
+
+
+def build_vaccination_policy_effect(cases_fact: DataFrame, vaccination_fact: DataFrame, policy: DataFrame,
+                                    delay: int = 14) -> DataFrame:
+    """How cases and deaths per million ``delay`` days later change with people fully vaccinated and with stringency.
+
+    Constants per country and per day take out lasting differences between
+    countries and worldwide waves.
+    """
+    persons = 100 * F.col("cumulative_persons_fully_vaccinated") / F.when(F.col("population") > 0, F.col("population"))
+    vaccinated = vaccination_fact.where(F.col("Country_code").isNotNull()).groupBy(
+        "Country_code", F.col("date").alias("day")).agg(F.max(persons).alias("fully_vaccinated"))
+    outcomes = cases_fact.where(F.col("Country_code").isNotNull()).groupBy(
+        "Country_code", F.date_sub("Date_reported", delay).alias("day")).agg(
+        F.max("New_cases_per_million").alias("cases"), F.max("New_deaths_per_million").alias("deaths"))
+    # Read once for each outcome's averages and sums, so the facts behind it are built once.
+    panel = vaccinated.join(national_stringency(policy).withColumnRenamed("s", "stringency"), ["Country_code", "day"]).join(
+        outcomes, ["Country_code", "day"]).checkpoint()
+    influences, out = ["fully_vaccinated", "stringency"], []
+    for outcome in ("cases", "deaths"):
+        fit = fit_fixed_effects(panel, "Country_code", "day", outcome, influences)
+        out += [(outcome, *row, fit.observations, fit.entities) for row in zip(influences, fit.coefficients, fit.errors)]
+    return panel.sparkSession.createDataFrame(
+        out, "outcome string, influence string, coefficient double, standard_error double, observations long, countries long")
+
+
+def vaccination_policy_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated effect of vaccination and policy stringency on cases and deaths two weeks later."""
+    return build_vaccination_policy_effect(cases_fact_frame(spark, source_dir), vaccination_fact_frame(spark, source_dir),
+                                           feeds(spark, source_dir).policy_daily)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.functions import bins
-from panelkit.functions.dates import calendar_parts, parse_yyyymmdd
+from panelkit.functions.dates import calendar_parts, parse_date, parse_yyyymmdd
 from panelkit.functions.numeric import per_capita, round3
 from panelkit.operators.clean import keep_national_level, null_negatives
 from panelkit.operators.densify import densify_panel
@@ -175,6 +175,14 @@ def test_json_array_snapshot_and_query(spark, scratch_dir):
     assert out.first().n == 1
 
 
+@pytest.mark.parametrize("text", ["2021-02-29", "2021-3-01", "20210301", "2021-03-01 ", "01/03/2021", "", "NaT"])
+def test_text_that_is_no_iso_day_fails(spark, text):
+    good = spark.createDataFrame([("2020-02-29",), (None,)], "d string").select(parse_date("d").alias("d"))
+    assert [r.d for r in good.collect()] == [dt.date(2020, 2, 29), None]
+    with pytest.raises(Exception, match="not a yyyy-MM-dd day"):
+        spark.createDataFrame([(text,)], "d string").select(parse_date("d")).collect()
+
+
 def test_policy_day_parsing(spark):
     df = spark.createDataFrame([(20210315,), (None,)], "d int")
     assert [r.x for r in df.select(parse_yyyymmdd("d").alias("x")).collect()] == [dt.date(2021, 3, 15), None]
