@@ -62,12 +62,6 @@ def build_time_dim(spark: SparkSession, start: str = CALENDAR_START, end: str =
     return days.select("Date", *[v.alias(k) for k, v in parts.items()])
 
 
-def calendar_length(start: str = CALENDAR_START, end: str = CALENDAR_END) -> int:
-    """Number of days of the calendar dimension."""
-    import datetime as dt
-    return (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
-
-
 def location_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the location dimension; return the stored table."""
     wh = job_warehouse(spark, source_dir, "location_dim")

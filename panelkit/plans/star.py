@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.dates import week_start
 from panelkit.functions.numeric import per_capita
-from panelkit.plans.dimensions import build_location_dim, build_population_dim, build_time_dim, calendar_length
+from panelkit.plans.dimensions import build_location_dim, build_population_dim, build_time_dim
 from panelkit.plans.facts import cases_fact_frame, policy_fact_frame, vaccination_fact_frame
 from panelkit.sources.feeds import feeds
 
 
-def build_star_join(spark: SparkSession, cases: DataFrame, vaccinations: DataFrame, policy: DataFrame,
-                    location: DataFrame, time_dim: DataFrame, calendar_days: int | None = None) -> DataFrame:
+def build_star_join(cases: DataFrame, vaccinations: DataFrame, policy: DataFrame, location: DataFrame,
+                    time_dim: DataFrame) -> DataFrame:
     """Cases fact left-joined to vaccinations, national policy, location and calendar.
 
     The two fact-to-fact joins share the (code, day) key, so the cases side
     is shuffled once and the joined rows stay partitioned for the second
-    join; adaptive execution turns either into a broadcast when the other
-    side proves small. Both dimensions are broadcast after a size check.
+    join. No side carries a hint: Spark broadcasts one that proves small.
     Each match gives its own row; null codes never match.
     """
     c = cases.select("Date_reported", "Country_code", "Country_name", "New_cases", "New_deaths",
@@ -43,9 +42,8 @@ def build_star_join(spark: SparkSession, cases: DataFrame, vaccinations: DataFra
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """The declared star schema joined on country and day."""
     f = feeds(spark, source_dir)
-    return build_star_join(spark, cases_fact_frame(spark, source_dir), vaccination_fact_frame(spark, source_dir),
-                           policy_fact_frame(spark, source_dir), build_location_dim(f.country_codes),
-                           build_time_dim(spark), calendar_days=calendar_length())
+    return build_star_join(cases_fact_frame(spark, source_dir), vaccination_fact_frame(spark, source_dir),
+                           policy_fact_frame(spark, source_dir), build_location_dim(f.country_codes), build_time_dim(spark))
 
 
 def build_geo_period_rollup(fact: DataFrame, code: str, day: str, measure: str, location: DataFrame, geo: str,
