@@ -16,9 +16,10 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 #: Elements that never hold main text.
 DROPPED = frozenset("head title script style noscript template nav header footer aside button select textarea "
@@ -39,6 +40,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _NAMES = re.compile(r"[a-z]+")
 #: What markup says of an element's text: it may be main text, only a form speaks against it, or it is none.
 KEPT, IN_FORM, GONE = range(3)
+#: A page's place is the number of its range and, in these lower bits, its place inside it.
+RANGE_BITS = 33
 
 
 def is_named_away(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -146,17 +149,20 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return out
 
 
+LINE_LIST = pa.list_(pa.field("element", pa.struct([("inside", pa.bool_()), ("line", pa.string())])))
 LINES = StructType().add("lines", ArrayType(StructType().add("inside", "boolean").add("line", "string")))
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("inside", pa.bool_()), ("line", pa.string())]))
     for batch in batches:
         found = [[{"inside": a, "line": t} for a, t in page_lines(h or "")] for h in batch.column("html").to_pylist()]
-        yield pa.record_batch([*(batch.column(c) for c in ("rest", "host", "path")), pa.array(found, kind)],
+        yield pa.record_batch([*(batch.column(c) for c in ("rest", "host", "path")), pa.array(found, LINE_LIST)],
                               names=["rest", "host", "path", "lines"])
 
 
+EDGE = pa.struct([("place", pa.int64()), ("own", pa.bool_()), ("host", pa.string()), ("path", pa.string()), ("lines", LINE_LIST)])
+
+
 def _near(path: str, other: str) -> int:
     """Length of the common beginning of two paths."""
     for i, (a, b) in enumerate(zip(path, other)):
@@ -185,42 +191,57 @@ def _settle(before: Page | None, page: Page, after: Page | None) -> str:
     return _main_text(lines, nearest[2] if nearest else None)
 
 
-def _pages(batch: pa.RecordBatch | pa.Table) -> list[Page]:
-    return list(zip(*(batch.column(c).to_pylist() for c in ("host", "path", "lines"))))
+def _rows(rests: list[pa.Array], texts: list[str | None], edges: list[dict | None]) -> pa.Table:
+    return pa.table([pa.concat_arrays(rests), pa.array(texts, pa.string()), pa.array(edges, EDGE)], names=["rest", "text", "edge"])
+
+
+def _differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Main text of every page of a range, which arrives sorted by host and path.
 
+    The first and last page lack a neighbour that lies in another range. They come as
+    ``edge`` instead of a text, with their place and lines, and so do copies of the pages
+    beside them, which are not ``own``.
+    """
+    first, place, near = TaskContext.get().partitionId() << RANGE_BITS, 0, []
+
+    def edge(i: int, own: bool) -> tuple[pa.Array, None, dict]:
+        rest, (host, path, lines), at = near[i]
+        return rest, None, {"place": first + at, "own": own, "host": host, "path": path, "lines": lines}
 
-def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of all pages of a range but its first and last; pages arrive sorted by host and path."""
-    before = current = waiting = None
     for batch in batches:
-        rests, texts = [], []
-        for i, page in enumerate(_pages(batch)):
-            if before is not None:
-                rests.append(waiting)
-                texts.append(_settle(before, current, page))
-            before, current, waiting = current, page, batch.column("rest")[i:i + 1]
-        if texts:
-            yield pa.record_batch([pa.concat_arrays(rests), pa.array(texts, pa.string())], names=["rest", "text"])
-
-
-def _difference_edge(table: pa.Table) -> pa.Table:
-    """Text of the first or last page of a range, which comes with its neighbours."""
-    table = table.sort_by("place")
-    places, pages = table["place"].to_pylist(), _pages(table)
-    i = places.index(table["edge"][0].as_py())
-    text = _settle(pages[i - 1] if i else None, pages[i], pages[i + 1] if i + 1 < len(pages) else None)
-    return pa.table({"rest": table["rest"][i:i + 1], "text": pa.array([text], pa.string())})
-
-
-def _edges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """For the first and last place of every range: that place, with itself and each place beside it."""
-    out = []
-    for i, (first, last) in enumerate(ranges):
-        for edge in {first, last}:
-            before = [edge - 1] if edge > first else [ranges[i - 1][1]] if i else []
-            after = [edge + 1] if edge < last else [r[0] for r in ranges[i + 1:i + 2]]
-            out += [(edge, place) for place in (*before, edge, *after)]
-    return out
+        out = []
+        for i, page in enumerate(zip(*(batch.column(c).to_pylist() for c in ("host", "path", "lines")))):
+            near.append((batch.column("rest")[i:i + 1], page, place))
+            if place < 2:
+                out.append(edge(-1, own=place == 0))
+            if len(near) == 3:
+                out.append((near[1][0], _settle(*(page for _, page, _ in near)), None))
+                del near[0]
+            place += 1
+        if out:
+            yield from _rows(*zip(*out)).to_batches()
+    if place > 1:
+        yield from _rows(*zip(edge(-1, own=True), edge(-2, own=False))).to_batches()
+
+
+def _settle_edges(last: bool):
+    """Compare the edges of neighbouring ranges; unless these are all there are, return the outermost as edges again."""
+    def run(table: pa.Table) -> pa.Table:
+        found = {}
+        for i, edge in enumerate(table["edge"].to_pylist()):
+            if edge["own"] or edge["place"] not in found:
+                found[edge["place"]] = i, edge, (edge["host"], edge["path"], edge["lines"])
+        order, rests, out = [found[place] for place in sorted(found)], table["rest"].combine_chunks(), []
+        open_ends = set() if last else {0, len(order) - 1}
+        for k, (i, edge, page) in enumerate(order):
+            if edge["own"] and k not in open_ends:
+                out.append((rests[i:i + 1], _settle(order[k - 1][2] if k else None, page,
+                                                    order[k + 1][2] if k + 1 < len(order) else None), None))
+            if not open_ends.isdisjoint((k - 1, k, k + 1)):
+                out.append((rests[i:i + 1], None, edge | {"own": edge["own"] and k in open_ends}))
+        return _rows(*zip(*out))
+
+    return run
 
 
 def extract_page_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -232,24 +253,27 @@ def extract_page_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     with the nearest page go. Null and empty html give an empty text. Pages without a
     host in their address have no neighbour. An input column named ``text`` is dropped.
 
-    Pages are dealt out by ranges of host and path, so one host with a third of all
-    pages is spread over many tasks. The first and last page of each range are compared
-    apart, together with their neighbours in the ranges beside it.
+    Pages are parsed first, so only their lines are shuffled. They are dealt out by ranges
+    of host and path, so one host with a third of all pages is spread over many tasks. The
+    first and last page of each range are compared apart, first for a thousand ranges each and
+    then for what is left between those.
     """
+    spark = pages.sparkSession
     rest = [c for c in pages.columns if c not in (html, "text")]
     address = F.coalesce(F.col(url).cast("string"), F.lit(""))
     placed = pages.select(F.struct(*rest).alias("rest"),
                           F.lower(F.regexp_extract(address, r"^[^:/]*://([^/?#]*)", 1)).alias("host"),
                           F.regexp_extract(address, r"^[^:/]*://[^/?#]*([^?#]*)", 1).alias("path"),
                           F.col(html).cast("string").alias("html"))
-    ordered = placed.repartitionByRange("host", "path", F.xxhash64("rest")).sortWithinPartitions(
-        "host", "path", F.xxhash64("rest"))
-    # A place is the number of the range and, in the lower 33 bits, that of the page inside it.
-    ordered = ordered.mapInArrow(_parse, StructType([*placed.drop("html").schema, *LINES])).withColumn(
-        "place", F.monotonically_increasing_id()).checkpoint()
-    ranges = ordered.groupBy(F.shiftright("place", 33)).agg(F.min("place"), F.max("place")).collect()
-    edges = pages.sparkSession.createDataFrame(_edges(sorted((r[1], r[2]) for r in ranges)), "edge long, place long")
-    made = placed.select("rest").schema.add("text", "string")
-    inner = ordered.drop("place").mapInArrow(_difference, made)
-    outer = ordered.join(F.broadcast(edges), "place").groupBy("edge").applyInArrow(_difference_edge, made)
-    return inner.union(outer).select("rest.*", "text")
+    parsed = placed.mapInArrow(_parse, StructType([*placed.drop("html").schema, *LINES]))
+    # The number of ranges is fixed, so both readers of the result below see the same ones.
+    order = ["host", "path", F.xxhash64("rest")]
+    ordered = parsed.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
+    made = StructType([placed.schema["rest"], StructField("text", StringType()), StructField("edge", StructType(
+        [StructField("place", LongType()), StructField("own", BooleanType()), StructField("host", StringType()),
+         StructField("path", StringType()), *LINES]))])
+    inner = ordered.mapInArrow(_differ, made)
+    open_ = F.col("edge").isNotNull()
+    outer = inner.where(open_).groupBy(F.shiftright("edge.place", RANGE_BITS + 10)).applyInArrow(_settle_edges(last=False), made)
+    rest_of_all = outer.where(open_).groupBy(F.lit("all")).applyInArrow(_settle_edges(last=True), made)
+    return inner.where(~open_).union(outer.where(~open_)).union(rest_of_all).select("rest.*", "text")
