@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelkit import schemas
 from panelkit.operators.clean import empty_to_null
-from panelkit.operators.profile import profile_columns
+from panelkit.operators.profile import profile_values
 from panelkit.plans.common import job_warehouse
 from panelkit.sources.feeds import feeds, read_csv, read_json_array
 from panelkit.sources.sinks import write_csv
@@ -32,7 +32,7 @@ def scan_csv_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the six feeds as CSV, read them back and describe every column of what was read."""
     wh, f = job_warehouse(spark, source_dir, "scan_csv_feeds"), feeds(spark, source_dir)
     return reduce(DataFrame.unionAll, [
-        profile_columns(land_csv(f.read(name), wh.path(f"{name}_csv")), values=True).select(
+        profile_values(land_csv(f.read(name), wh.path(f"{name}_csv"))).select(
             F.lit(name).alias("feed"), "column_name", "column_type", "rows", "filled", "distinct_values", "total")
         for name in schemas.FEEDS])
 

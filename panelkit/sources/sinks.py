@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+CSV_ROWS_PER_FILE = 100_000
+
 
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace a raw Parquet snapshot completely."""
@@ -35,8 +37,9 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Replace a CSV folder with a header; days as ``yyyy-MM-dd``, nulls as empty fields.
 
     Text with quotes, commas or line breaks is quoted, and quotes inside it are doubled.
+    A file with line breaks inside text is read by one task, so files are kept small.
     """
-    (df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")
+    (df.write.mode("overwrite").option("maxRecordsPerFile", CSV_ROWS_PER_FILE).option("header", True).option("dateFormat", "yyyy-MM-dd")
        .option("nullValue", "").option("emptyValue", '""').option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 

@@ -14,6 +14,7 @@ from panelkit.operators.densify import densify_panel
 from panelkit.operators.doubling import doubling_days
 from panelkit.operators.frames import pad_frames
 from panelkit.operators.periods import consecutive_runs
+from panelkit.operators.profile import profile_values
 from panelkit.operators.ranking import top_k_per_group
 from panelkit.operators.windows import interpolate_linear, pct_growth, rolling_sum
 from panelkit.sources import feeds, sinks
@@ -162,6 +163,13 @@ def test_csv_keeps_awkward_text_and_full_precision(spark, scratch_dir):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows + [(None, *rows[0][1:])], key=str)
 
 
+def test_profile_of_an_empty_table_and_of_nulls(spark):
+    df = spark.createDataFrame([(None, None, 2), (None, "é", 3), (None, "é", None)], "d date, t string, n long")
+    found = [tuple(r)[1:] for r in profile_values(df).orderBy("position").collect()]
+    assert found == [("d", "date", 3, 0, 0, None), ("t", "string", 3, 2, 1, 2.0), ("n", "long", 3, 2, 2, 5.0)]
+    assert [r["rows"] for r in profile_values(df.where("false")).collect()] == [0, 0, 0]
+
+
 def test_json_array_snapshot_and_query(spark, scratch_dir):
     path = f"{scratch_dir}/countries.json"
     with open(path, "w") as fh:
