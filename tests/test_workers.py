@@ -12,8 +12,9 @@ import sys
 sys.path.insert(0, {root!r})
 from pyspark.sql import SparkSession
 spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
-from panelkit.plans import cases_reports
-print(cases_reports.doubling_time(spark, {src!r}).count(), cases_reports.reporting_anomalies(spark, {src!r}).count())
+from panelkit.plans import burden, cases_reports
+print(cases_reports.doubling_time(spark, {src!r}).count(), cases_reports.reporting_anomalies(spark, {src!r}).count(),
+      burden.epidemic_waves(spark, {src!r}).count())
 spark.stop()
 """
 
@@ -26,5 +27,5 @@ def test_udf_jobs_run_from_a_foreign_working_folder():
     done = subprocess.run([sys.executable, "-c", script], cwd=workdir, env=env, capture_output=True, text=True,
                           timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
-    counts = [int(x) for x in done.stdout.split()[-2:]]
-    assert counts[0] > 0
+    counts = [int(x) for x in done.stdout.split()[-3:]]
+    assert counts[0] > 0 and counts[2] > 0
