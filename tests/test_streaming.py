@@ -91,6 +91,24 @@ def test_stream_matches_batch(spark, scratch_dir, name, feed, batch):
     assert rows(got.select(*want.columns)) == rows(want)
 
 
+def test_distinct_reports_are_found_without_reading_the_table_again(spark, scratch_dir, monkeypatch):
+    from panelkit.streaming import maintained
+
+    src = data_dir("sf0.001")
+    feed_dir = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed_dir)
+    table = pq.read_table(f"{src}/vaccination_daily.parquet").slice(0, 300)
+    for i in range(3):
+        pq.write_table(table.slice(100 * i, 150), os.path.join(feed_dir, f"part-{i}.parquet"))
+
+    def read_again(*_):
+        raise AssertionError("a batch read the stored rows")
+
+    monkeypatch.setattr(maintained, "read_stored", read_again)
+    got = jobs.stream_distinct_vaccination_reports(spark, src, stream_path=feed_dir, output_dir=os.path.join(scratch_dir, "o"))
+    assert rows(got) == rows(spark.read.parquet(feed_dir).distinct())
+
+
 def files_by_partition(table):
     return {os.path.relpath(folder, table): sorted(f for f in names if f.endswith(".parquet"))
             for folder, _, names in os.walk(table) if "_year=" in folder}
