@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelkit.operators.spread import tasks_for
 from panelkit.sources.feeds import feeds
 
 CUM_DOSES = "cumulative_vaccine_doses_administered"
@@ -19,7 +20,7 @@ def build_repaired_totals(feed: DataFrame, total: str = CUM_DOSES) -> DataFrame:
     running window.
     """
     reported = (feed.where(F.col("location_key").isNotNull() & F.col(total).isNotNull())
-                .select("location_key", "date", total).repartition("location_key")
+                .select("location_key", "date", total).repartition(tasks_for(feed), "location_key")
                 .groupBy("location_key", "date").agg(F.max(total).alias("reported")))
     from_end = Window.partitionBy("location_key").orderBy(F.desc("date"))
     so_far = from_end.rowsBetween(Window.unboundedPreceding, Window.currentRow)
