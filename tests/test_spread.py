@@ -10,6 +10,7 @@ from tests.compare import data_dir
 
 QUERIES = [
     (totals.daily_doses_from_totals, "vaccination_daily", 1),
+    (totals.repair_cumulative_doses, "vaccination_daily", 1),
 ]
 
 
