@@ -10,6 +10,7 @@ from panelkit.functions.dates import week_start
 from panelkit.operators.clean import null_negatives
 from panelkit.operators.densify import densify_panel
 from panelkit.operators.ranking import top_k_per_group
+from panelkit.operators.spread import tasks_for
 from panelkit.operators.windows import interpolate_linear, pct_growth, rolling_sum
 from panelkit.plans.common import job_warehouse
 from panelkit.plans.facts import VACCINATION_START, WEEK, vaccination_fact_frame
@@ -41,7 +42,7 @@ def _by_location(df: DataFrame, distinct: bool = False) -> DataFrame:
     key and day or week) all accept this partitioning, so the feed is
     shuffled once. A location's rows are bounded by the days it reports.
     """
-    out = _keyed(df).repartition("location_key")
+    out = _keyed(df).repartition(tasks_for(df), "location_key")
     return out.distinct() if distinct else out
 
 

@@ -5,12 +5,13 @@ import re
 import pytest
 
 from panelkit.operators import spread
-from panelkit.plans import totals
+from panelkit.plans import totals, vaccination
 from tests.compare import data_dir
 
 QUERIES = [
     (totals.daily_doses_from_totals, "vaccination_daily", 1),
     (totals.repair_cumulative_doses, "vaccination_daily", 1),
+    (vaccination.reporting_gaps, "vaccination_daily", 1),
 ]
 
 
