@@ -12,6 +12,7 @@ QUERIES = [
     (totals.daily_doses_from_totals, "vaccination_daily", 1),
     (totals.repair_cumulative_doses, "vaccination_daily", 1),
     (vaccination.reporting_gaps, "vaccination_daily", 1),
+    (vaccination.latest_vaccination_status, "vaccination_daily", 1),
 ]
 
 
