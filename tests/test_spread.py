@@ -13,6 +13,7 @@ QUERIES = [
     (totals.repair_cumulative_doses, "vaccination_daily", 1),
     (vaccination.reporting_gaps, "vaccination_daily", 1),
     (vaccination.latest_vaccination_status, "vaccination_daily", 1),
+    (vaccination.location_hierarchy, "vaccination_daily", 1),
 ]
 
 
