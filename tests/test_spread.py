@@ -14,6 +14,7 @@ QUERIES = [
     (vaccination.reporting_gaps, "vaccination_daily", 1),
     (vaccination.latest_vaccination_status, "vaccination_daily", 1),
     (vaccination.location_hierarchy, "vaccination_daily", 1),
+    (vaccination.interpolate_cumulative_doses_all_locations, "vaccination_daily", 1),
 ]
 
 
