@@ -10,6 +10,7 @@ from panelkit.functions.dates import week_start
 from panelkit.functions.numeric import per_capita
 from panelkit.operators.densify import densify_panel
 from panelkit.operators.lookups import attach_population, code_lookup
+from panelkit.operators.spread import tasks_for
 from panelkit.plans.dimensions import POPULATION_CARRY_YEAR, build_population_dim
 from panelkit.plans.facts import VACCINATION_START
 from panelkit.plans.vaccination import CUM_DOSES, build_subnational_panel
@@ -45,7 +46,7 @@ def build_regional_coverage_gap(feed: DataFrame, populations: DataFrame) -> Data
     regions = populations.where((key_level("location_key") == 1) & (F.col("population") > 0))
     persons = F.col("cumulative_persons_vaccinated")
     latest = F.max(F.struct("date", persons.alias("persons")))["persons"]
-    weekly = (feed.where(persons.isNotNull() & (key_level("location_key") == 1)).repartition("location_key")
+    weekly = (feed.where(persons.isNotNull() & (key_level("location_key") == 1)).repartition(tasks_for(feed), "location_key")
               .groupBy("location_key", week_start("date").alias("since")).agg(latest.alias("persons")))
     following = F.lead("since").over(Window.partitionBy("location_key").orderBy("since"))
     held = weekly.withColumn("until", F.coalesce(F.date_sub(following, 7), end)).join(regions, "location_key")
@@ -72,8 +73,8 @@ def build_national_rollup(feed: DataFrame, country_codes: DataFrame, population:
     turns them into totals again; so locations are never filled onto all days.
     """
     end = feed.agg(F.max("date")).scalar()
-    daily = (feed.where(F.col("location_key").isNotNull()).repartition("location_key").groupBy("location_key", "date")
-             .agg(*(F.max(c).alias(c) for c in CUMULATIVES))
+    daily = (feed.where(F.col("location_key").isNotNull()).repartition(tasks_for(feed), "location_key")
+             .groupBy("location_key", "date").agg(*(F.max(c).alias(c) for c in CUMULATIVES))
              .withColumns({"country": country_of_key("location_key"), "level": key_level("location_key")}))
     coarsest = daily.where(F.col(CUM_DOSES).isNotNull()).groupBy("country").agg(F.min("level").alias("level"))
     earlier = Window.partitionBy("location_key").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from panelkit.operators import spread
-from panelkit.plans import totals, vaccination
+from panelkit.plans import coverage, totals, vaccination
 from tests.compare import data_dir
 
 QUERIES = [
@@ -15,6 +15,7 @@ QUERIES = [
     (vaccination.latest_vaccination_status, "vaccination_daily", 1),
     (vaccination.location_hierarchy, "vaccination_daily", 1),
     (vaccination.interpolate_cumulative_doses_all_locations, "vaccination_daily", 1),
+    (coverage.national_vaccination_rollup, "vaccination_daily", 1),
 ]
 
 
