@@ -16,6 +16,7 @@ QUERIES = [
     (vaccination.location_hierarchy, "vaccination_daily", 1),
     (vaccination.interpolate_cumulative_doses_all_locations, "vaccination_daily", 1),
     (coverage.national_vaccination_rollup, "vaccination_daily", 1),
+    (vaccination.subnational_weekly_doses, "vaccination_daily", 1),
 ]
 
 
