@@ -88,7 +88,7 @@ def build_subnational_panel(feed: DataFrame, start: str = VACCINATION_START, per
     names extra feed columns to keep.
     """
     new_cols = [f"new_{m}" for m in VACCINATION_MEASURES]
-    df = _keyed(feed).select("date", "location_key", *new_cols, *carry)
+    df = _by_location(feed.select("date", "location_key", *new_cols, *carry))
     df = densify_panel(df, "location_key", "date", start, end)
     df = null_negatives(df, new_cols)
     order = ["date", *[F.col(c).asc_nulls_first() for c in (*new_cols, *carry)]]

@@ -17,6 +17,7 @@ QUERIES = [
     (vaccination.interpolate_cumulative_doses_all_locations, "vaccination_daily", 1),
     (coverage.national_vaccination_rollup, "vaccination_daily", 1),
     (vaccination.subnational_weekly_doses, "vaccination_daily", 1),
+    (vaccination.subnational_vaccination_panel, "vaccination_daily", 1),
 ]
 
 
