@@ -237,7 +237,7 @@ def cumulative_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame
 
 def build_distinct_reports(feed: DataFrame) -> DataFrame:
     """The feed without exact repeated rows (nulls equal to nulls)."""
-    return feed.select(*FEED_COLUMNS).distinct()
+    return feed.select(*FEED_COLUMNS).repartition(tasks_for(feed), "location_key", "date").distinct()
 
 
 def distinct_vaccination_reports(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,8 +6,14 @@ import pytest
 
 from panelkit.operators import spread
 from panelkit.plans import coverage, totals, vaccination
+from panelkit.sources.feeds import feeds
 from tests.compare import data_dir
 
+
+def distinct_reports(spark, src):
+    return vaccination.build_distinct_reports(feeds(spark, src).vaccination_daily)
+
+
 QUERIES = [
     (totals.daily_doses_from_totals, "vaccination_daily", 1),
     (totals.repair_cumulative_doses, "vaccination_daily", 1),
@@ -18,6 +24,7 @@ QUERIES = [
     (coverage.national_vaccination_rollup, "vaccination_daily", 1),
     (vaccination.subnational_weekly_doses, "vaccination_daily", 1),
     (vaccination.subnational_vaccination_panel, "vaccination_daily", 1),
+    (distinct_reports, "vaccination_daily", 1),
 ]
 
 
