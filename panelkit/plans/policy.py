@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.numeric import safe_ratio
 from panelkit.functions.dates import parse_yyyymmdd, week_start
 from panelkit.operators.periods import consecutive_runs
+from panelkit.operators.spread import tasks_for
 from panelkit.operators.windows import previous_reported
 from panelkit.plans.facts import cases_fact_frame, vaccination_fact_frame
 from panelkit.schemas import POLICY_INDICATORS
@@ -170,7 +171,8 @@ def build_policy_days_at_level(policy: DataFrame) -> DataFrame:
     """Distinct days per jurisdiction, indicator and non-null level."""
     long = policy.select(*JURISDICTION, "Date", *POLICY_INDICATORS).unpivot(
         [*JURISDICTION, "Date"], POLICY_INDICATORS, "indicator", "level")
-    days = long.where(F.col("level").isNotNull()).select(*JURISDICTION, "indicator", "level", "Date").distinct()
+    days = long.where(F.col("level").isNotNull()).select(*JURISDICTION, "indicator", "level", "Date")
+    days = days.repartition(tasks_for(policy, len(POLICY_INDICATORS)), *JURISDICTION, "Date").distinct()
     return days.groupBy(*JURISDICTION, "indicator", "level").agg(F.count(F.lit(1)).alias("days"))
 
 

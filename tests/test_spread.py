@@ -5,7 +5,7 @@ import re
 import pytest
 
 from panelkit.operators import spread
-from panelkit.plans import coverage, totals, vaccination
+from panelkit.plans import coverage, policy, totals, vaccination
 from panelkit.sources.feeds import feeds
 from tests.compare import data_dir
 
@@ -25,6 +25,7 @@ QUERIES = [
     (vaccination.subnational_weekly_doses, "vaccination_daily", 1),
     (vaccination.subnational_vaccination_panel, "vaccination_daily", 1),
     (distinct_reports, "vaccination_daily", 1),
+    (policy.policy_days_at_level, "policy_daily", 6),
 ]
 
 
