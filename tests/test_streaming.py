@@ -163,3 +163,16 @@ def test_status_joins_doses_and_persons_of_one_day_from_different_batches(spark,
     for i, batch in enumerate(batches):
         table.merge_batch(jobs.daily_status(spark.createDataFrame(batch, columns)), i)
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", "2021-01-05", 9, 7), ("b", "2021-01-01", 5, None)]
+
+
+def test_a_merged_table_rewrites_a_row_only_when_its_batches_double(spark, scratch_dir):
+    from panelkit.streaming.maintained import UpsertTable
+
+    table = UpsertTable(f"{scratch_dir}/table", ["k"])
+    for i in range(11):
+        table.merge_batch(spark.createDataFrame([(i, i), (-1, i)], "k int, v int"), i)
+        if i in (4, 10):
+            table.merge_batch(spark.createDataFrame([(i, i), (-1, i)], "k int, v int"), i)
+    assert sorted(map(tuple, table.read(spark).collect())) == [(-1, 10)] + [(i, i) for i in range(11)]
+    written = spark.read.parquet(table.table_path).groupBy("_batch").count().collect()
+    assert dict(map(tuple, written)) == {0: 2, 1: 3, 2: 2, 3: 5, 4: 2, 5: 3, 6: 2, 7: 9, 8: 2, 9: 3, 10: 2}
