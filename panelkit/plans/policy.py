@@ -64,6 +64,24 @@ def policy_state_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_policy_state_panel(_policy(spark, source_dir))
 
 
+def stringency_readings(policy: DataFrame) -> DataFrame:
+    """The stringency values that were reported, per jurisdiction and day."""
+    return policy.where(F.col(STRINGENCY).isNotNull()).select(
+        *JURISDICTION, parse_yyyymmdd("Date").alias("Date"), F.col(STRINGENCY).alias("current"))
+
+
+def add_previous_reading(readings: DataFrame) -> DataFrame:
+    """Every reading beside its jurisdiction's latest one of an earlier day."""
+    return previous_reported(readings, JURISDICTION, "Date", "current", "previous")
+
+
+def changed_readings(compared: DataFrame) -> DataFrame:
+    """The change events among readings that have the one before beside them."""
+    changed = compared.where(F.col("previous").isNotNull() & (F.col("previous") != F.col("current")))
+    return changed.select(*JURISDICTION, "Date", "previous", "current",
+                          (F.col("current") - F.col("previous")).alias("change"))
+
+
 def build_policy_change_events(policy: DataFrame) -> DataFrame:
     """Days on which a jurisdiction's stringency differs from its latest earlier reading.
 
@@ -71,13 +89,7 @@ def build_policy_change_events(policy: DataFrame) -> DataFrame:
     day with one (the largest if several rows share that day); a null region
     code is a value of its own.
     """
-    readings = (policy.where(F.col(STRINGENCY).isNotNull())
-                      .select(*JURISDICTION, parse_yyyymmdd("Date").alias("Date"), F.col(STRINGENCY).alias("current"))
-                      .distinct())
-    prev = previous_reported(readings, JURISDICTION, "Date", "current", "previous")
-    changed = prev.where(F.col("previous").isNotNull() & (F.col("previous") != F.col("current")))
-    return changed.select(*JURISDICTION, "Date", "previous", "current",
-                          (F.col("current") - F.col("previous")).alias("change"))
+    return changed_readings(add_previous_reading(stringency_readings(policy).distinct()))
 
 
 def policy_change_events(spark: SparkSession, source_dir: str) -> DataFrame:

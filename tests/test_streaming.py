@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import numpy as np
 import pytest
@@ -153,6 +154,22 @@ def test_an_event_that_a_late_reading_undoes_disappears(spark, scratch_dir):
     assert table.read(spark).count() == 1
 
 
+def test_policy_batches_store_their_own_readings_and_correct_earlier_events(spark, scratch_dir):
+    feed_dir = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed_dir)
+    # Made up for the test: the third file brings a day before the second file's.
+    for i, (day, value) in enumerate([(20210101, 10.0), (20210105, 20.0), (20210103, 20.0), (20210107, 30.0)]):
+        reading = {"CountryCode": ["XX"], "Jurisdiction": ["NAT_TOTAL"], "Date": pa.array([day], pa.int32()), policy.STRINGENCY: [value]}
+        pq.write_table(pa.table(reading), f"{feed_dir}/part-{i}.parquet")
+        os.utime(f"{feed_dir}/part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    out = os.path.join(scratch_dir, "o")
+    events = jobs.stream_policy_change_events(spark, scratch_dir, stream_path=feed_dir, output_dir=out)
+    assert sorted((str(e.Date), e.previous, e.current) for e in events.collect()) == [
+        ("2021-01-03", 10.0, 20.0), ("2021-01-07", 20.0, 30.0)]
+    written = spark.read.parquet(f"{out}/table").groupBy("_batch").count().collect()
+    assert dict(map(tuple, written)) == {0: 1, 1: 2, 2: 1, 3: 4}
+
+
 def test_status_joins_doses_and_persons_of_one_day_from_different_batches(spark, scratch_dir):
     from panelkit.streaming.maintained import UpsertTable
 
