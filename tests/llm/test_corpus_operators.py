@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.llm import queries
+from panelkit.llm import near_duplicates, queries
 from panelkit.llm.components import connected_components
 from panelkit.llm.contamination import find_contamination
 from panelkit.llm.language_model import score_texts
@@ -122,6 +122,22 @@ def test_near_duplicates_inside_a_family_of_similar_texts(spark):
     assert result == {i: i - i % 2 for i in range(len(sets))}
 
 
+def test_few_pairs_are_compared_in_a_family_without_links(spark, monkeypatch):
+    rng = random.Random(12)
+    frame = prose(rng, 240)
+    family = spark.createDataFrame([(i, f"{frame} {prose(rng, 75)}") for i in range(200)], "doc_id long, text string")
+    compared = []
+
+    def confirmed(pairs, *rest, confirm=near_duplicates._confirmed):
+        compared.append(pairs.distinct().count())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", confirmed)
+    assert near_duplicate_groups(family).where("kept").count() == 200
+    # The first call has the neighbours in every bucket, the second the texts still apart.
+    assert len(compared) == 2 and compared[1] < 200
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
