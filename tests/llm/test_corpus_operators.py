@@ -144,6 +144,20 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}}
 
 
+def test_rounds_read_few_links_of_a_dense_group(spark, monkeypatch):
+    links = spark.createDataFrame([(i, j) for i in range(60) for j in range(i)], "a long, b long")
+    stored = []
+
+    def checkpoint(frame, store=type(links).checkpoint):
+        stored.append(store(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(type(links), "checkpoint", checkpoint)
+    assert {(r.node, r.root) for r in connected_components(links).collect()} == {(i, 0) for i in range(60)}
+    joined = [frame for frame in stored if frame.columns == ["node", "other"]][-1]
+    assert joined.count() == 2 * 59
+
+
 def test_contamination_finds_exact_and_loose_passages(spark):
     rng = random.Random(3)
     item = prose(rng, 30)
