@@ -7,13 +7,16 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.llm import near_duplicates, queries
+from panelkit.llm import contamination, near_duplicates, queries
 from panelkit.llm.components import connected_components
 from panelkit.llm.contamination import find_contamination
 from panelkit.llm.language_model import score_texts
@@ -158,6 +161,22 @@ def test_rounds_read_few_links_of_a_dense_group(spark, monkeypatch):
     assert joined.count() == 2 * 59
 
 
+def test_contamination_reads_texts_in_small_blocks():
+    texts = [prose(random.Random(i), 900) for i in range(400)]
+    spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    batch = pa.record_batch([pa.array([{"n": i} for i in range(400)]), pa.array(texts), pa.array([0] * 400),
+                             pa.array([[]] * 400, spans), pa.array([[]] * 400, pa.list_(pa.string()))],
+                            names=["rest", "text", "n_words", "spans", "items"])
+    known = tuple(contamination.passages_of(batch.column(1)[:1], 10)), ["1"]
+    search = contamination._search(SimpleNamespace(value=known), 10, 0)
+    tracemalloc.start()
+    found = [r for part in search([batch]) for r in part.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [r["n_words"] for r in found] == [900] * 400 and found[0]["items"] == ["1"]
+    assert peak < 32 << 20
+
+
 def test_contamination_finds_exact_and_loose_passages(spark):
     rng = random.Random(3)
     item = prose(rng, 30)

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,3 +64,14 @@ def test_each_stage_drops_what_it_should_and_keeps_all_columns(spark, folder, na
 def test_whole_run_packs_every_document_that_stays(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.select("doc_id").collect() if r.doc_id < 1000} == {0, 2, 3, 5, 6, 7}
+
+
+def test_tasks_get_few_texts_at_once(spark, folder, monkeypatch):
+    def sizes(session, docs, source):
+        rows = session.range(5000, numPartitions=1)
+        return rows.mapInArrow(lambda batches: (pa.record_batch({"id": [b.num_rows]}) for b in batches), "id long")
+
+    usual = spark.conf.get(corpus_pipeline.BATCH_SETTING)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", sizes)])
+    assert [r.id for r in corpus_pipeline.run(spark, folder).collect()] == [1000] * 5
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == usual
