@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.llm import contamination, near_duplicates, queries
+from panelkit.llm import contamination, near_duplicates, packing, queries
 from panelkit.llm.components import connected_components
 from panelkit.llm.contamination import find_contamination
 from panelkit.llm.language_model import score_texts
@@ -193,6 +193,14 @@ def test_contamination_finds_exact_and_loose_passages(spark):
     assert find_contamination(rows, empty(items)).where("size(items) > 0").count() == 0
 
 
+def test_packing_leaves_no_words_in_the_worker(monkeypatch):
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    batch = pa.record_batch([pa.array([1]), pa.array(["some words to remember"])], names=["rest", "text"])
+    path = queries.tokenizer_path()
+    assert sum(out.num_rows for out in packing._pack(path, 2, 4096, 4096)(iter([batch]))) > 0
+    assert len(packing.word_ids(path)) == 0
+
+
 def test_packing_is_a_round_trip(docs):
     from tokenizers import Tokenizer
 
